@@ -265,3 +265,152 @@ def user_id_spelling_variants(spark, tables_dir):
 
 def event_type_catalog(spark, tables_dir):
     return R.event_type_catalog(_app(spark, tables_dir))
+
+
+# Jobs that write history tables. Outputs go under ``warehouse``, by default a
+# fresh folder in the cluster's shared checkpoint folder.
+
+
+def _logs(spark, tables_dir, *names):
+    from nightjar.plans.jobs import Logs
+
+    frames = dict(zip(names, read_logs(spark, tables_dir, *names)))
+    return Logs(
+        plays=frames.get(PLAYS),
+        app_events=frames.get(APP_EVENTS),
+        messages=frames.get(MESSAGES),
+        subscriptions=frames.get(SUBSCRIPTIONS),
+    )
+
+
+def _warehouse(spark, warehouse, label):
+    from nightjar.sources.store import new_run_dir
+
+    return warehouse or new_run_dir(spark, label)
+
+
+def _single_table_job(spark, tables_dir, family, kind, date, horizon, warehouse, label, needs):
+    from nightjar.plans import jobs as J
+
+    which = (kind == J.ENGAGEMENT, kind == J.EVENTS)
+    logs = _logs(spark, tables_dir, *needs)
+    return J.run_family(spark, logs, family, [date], horizon, _warehouse(spark, warehouse, label), which=which)
+
+
+def first_n_engagement_job(spark, tables_dir, signup_date=SIGNUP_DATE, horizon_days=28, warehouse=None):
+    """Write onboarding engagement for one signup day to its history table."""
+    return _single_table_job(spark, tables_dir, "first_n", "engagement", signup_date, horizon_days, warehouse,
+                             "first_n_engagement_job", (PLAYS, SUBSCRIPTIONS))
+
+
+def first_n_events_job(spark, tables_dir, signup_date=SIGNUP_DATE, horizon_days=28, warehouse=None):
+    return _single_table_job(spark, tables_dir, "first_n", "events", signup_date, horizon_days, warehouse,
+                             "first_n_events_job", (APP_EVENTS, SUBSCRIPTIONS))
+
+
+def last_n_engagement_job(spark, tables_dir, end_date=PAID_END_DATE, horizon_days=56, warehouse=None):
+    return _single_table_job(spark, tables_dir, "last_n", "engagement", end_date, horizon_days, warehouse,
+                             "last_n_engagement_job", (PLAYS, SUBSCRIPTIONS))
+
+
+def last_n_events_job(spark, tables_dir, end_date=PAID_END_DATE, horizon_days=56, warehouse=None):
+    return _single_table_job(spark, tables_dir, "last_n", "events", end_date, horizon_days, warehouse,
+                             "last_n_events_job", (APP_EVENTS, SUBSCRIPTIONS))
+
+
+def snapshot_engagement_job(spark, tables_dir, snapshot_date=SNAPSHOT_DATE, horizon_weeks=52, warehouse=None):
+    return _single_table_job(spark, tables_dir, "snapshot", "engagement", snapshot_date, horizon_weeks, warehouse,
+                             "snapshot_engagement_job", (PLAYS,))
+
+
+def snapshot_events_job(spark, tables_dir, snapshot_date=SNAPSHOT_DATE, horizon_weeks=52, warehouse=None):
+    return _single_table_job(spark, tables_dir, "snapshot", "events", snapshot_date, horizon_weeks, warehouse,
+                             "snapshot_events_job", (APP_EVENTS, MESSAGES))
+
+
+def scheduled_feature_run(spark, tables_dir, as_of=RUN_DAY, warehouse=None):
+    """The daily launcher for one run day; returns one summary row per table."""
+    from nightjar.plans import jobs as J
+
+    logs = _logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
+    summary = J.scheduled_feature_run(spark, logs, as_of, _warehouse(spark, warehouse, "scheduled_feature_run"))
+    return summary
+
+
+def feature_job_entry(spark, tables_dir, family="first_n", anchor_date=SIGNUP_DATE, horizon=28,
+                      engagement_dest=None, events_dest=None, warehouse=None):
+    """Validated entry point of one family for one anchor date."""
+    from nightjar.plans import jobs as J
+
+    J.validate_args(family, anchor_date, horizon)
+    logs = _logs(spark, tables_dir, PLAYS, APP_EVENTS, MESSAGES, SUBSCRIPTIONS)
+    wh = _warehouse(spark, warehouse, "feature_job_entry")
+    return J.feature_job(spark, logs, family, anchor_date, horizon, wh, engagement_dest, events_dest)
+
+
+def feature_backfill_job(spark, tables_dir, first_day="2024-01-01", last_day="2024-01-31", horizon_days=28,
+                         warehouse=None, chunk_days=7):
+    """Restartable first-N backfill of a range of signup days."""
+    from nightjar.plans import jobs as J
+
+    logs = _logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
+    wh = _warehouse(spark, warehouse, "feature_backfill_job")
+    return J.backfill(spark, logs, "first_n", date_range(first_day, last_day), horizon_days, wh, chunk_days=chunk_days)
+
+
+def feature_table_append(spark, tables_dir, first_date=TRAILING_DATE, second_date="2024-10-08", horizon_days=28,
+                         warehouse=None):
+    """Three runs into one trailing-feature history, read back.
+
+    Run one writes trailing engagement for the first date; run two writes the
+    second date with an extra column (the most played content type); run three
+    recomputes the first date, replacing its rows. The history then holds each
+    date once, with NULL in the new column for the first date.
+    """
+    from nightjar.sources.store import read_features, write_features
+
+    plays = _plays(spark, tables_dir)
+    path = f"{_warehouse(spark, warehouse, 'feature_table_append')}/features__trailing_engagement"
+    write_features(FX.trailing_engagement(plays, first_date, horizon_days), path, "snapshot_date")
+    wider = FX.trailing_engagement(plays, second_date, horizon_days).join(
+        H.most_played_category(plays, "content_type", second_date, horizon_days), ["user_id", "snapshot_date"], "left"
+    )
+    write_features(wider, path, "snapshot_date")
+    write_features(FX.trailing_engagement(plays, first_date, horizon_days), path, "snapshot_date")
+    return read_features(spark, path, "snapshot_date")
+
+
+# Streaming jobs, run as a catch-up over everything present, then read back.
+
+
+def _stream_root(spark, root, label):
+    return _warehouse(spark, root, label)
+
+
+def streaming_daily_engagement(spark, tables_dir, root=None, max_files_per_trigger=None):
+    """Stream the plays log into a daily engagement table and return that table."""
+    from nightjar.sources.logs import table_path
+    from nightjar.streaming import jobs as S
+
+    root = _stream_root(spark, root, "streaming_daily_engagement")
+    S.streaming_daily_engagement(spark, table_path(tables_dir, PLAYS), root, max_files_per_trigger).awaitTermination()
+    return S.daily_engagement_output(spark, root)
+
+
+def streaming_app_event_counts(spark, tables_dir, root=None, max_files_per_trigger=None):
+    """Stream app events into daily on-time counts; late events go to a side table."""
+    from nightjar.sources.logs import table_path
+    from nightjar.streaming import jobs as S
+
+    root = _stream_root(spark, root, "streaming_app_event_counts")
+    S.streaming_app_event_counts(spark, table_path(tables_dir, APP_EVENTS), root, max_files_per_trigger).awaitTermination()
+    return S.app_event_counts_output(spark, root)
+
+
+def streaming_message_counts(spark, tables_dir, root=None, max_files_per_trigger=None):
+    from nightjar.sources.logs import table_path
+    from nightjar.streaming import jobs as S
+
+    root = _stream_root(spark, root, "streaming_message_counts")
+    S.streaming_message_counts(spark, table_path(tables_dir, MESSAGES), root, max_files_per_trigger).awaitTermination()
+    return S.message_counts_output(spark, root)
