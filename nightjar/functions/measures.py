@@ -28,6 +28,7 @@ DISTINCT = "distinct"
 APPROX_DISTINCT = "approx_distinct"
 MEAN = "mean"
 RATIO = "ratio"
+CUSTOM = "custom"
 
 MS_PER_MINUTE = 60000.0
 
@@ -43,6 +44,7 @@ class Measure:
       ``approx_distinct`` HyperLogLog estimate of the same, within ``rsd``
       ``mean``      avg(value) / divisor
       ``ratio``     sum(value) / sum(denominator); NULL when the latter is 0 or NULL
+      ``custom``    ``value`` is itself an aggregate expression (single pass only)
     """
 
     name: str
@@ -82,6 +84,8 @@ class Measure:
             out = self._scaled(F.avg(self.value))
         elif self.kind == RATIO:
             out = F.try_divide(F.sum(self.value), F.sum(self.denominator))
+        elif self.kind == CUSTOM:
+            out = self.value
         else:
             raise ValueError(f"unknown measure kind {self.kind!r}")
         return out.alias(self.name)
@@ -124,6 +128,31 @@ class Measure:
         return out.alias(n)
 
 
+def sum_of(name: str, value: Column, divisor: float = 1.0) -> Measure:
+    return Measure(name, SUM, value, divisor)
+
+
+def count_of(name: str, condition: Column) -> Measure:
+    return Measure(name, COUNT, condition)
+
+
+def distinct_of(name: str, value: Column) -> Measure:
+    return Measure(name, DISTINCT, value)
+
+
+def mean_of(name: str, value: Column, divisor: float = 1.0) -> Measure:
+    return Measure(name, MEAN, value, divisor)
+
+
+def ratio_of(name: str, numerator: Column, denominator: Column) -> Measure:
+    return Measure(name, RATIO, numerator, denominator=denominator)
+
+
+def aggregate_of(name: str, aggregate: Column) -> Measure:
+    """Any Spark aggregate expression, e.g. ``F.max("playback_ms")``."""
+    return Measure(name, CUSTOM, aggregate)
+
+
 def prefixed(measures: list[Measure], prefix: str) -> list[Measure]:
     return [m.renamed(prefix + m.name) for m in measures]
 

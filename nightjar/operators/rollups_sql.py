@@ -72,3 +72,55 @@ WHERE a.client_dt BETWEEN c.signup_date AND least(c.signup_date + 28, c.window_e
   AND a.dt - c.signup_date > 28
 GROUP BY c.signup_date
 """
+
+INPUT_QUALITY_REPORT_SQL = """
+WITH p AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+    count(*) FILTER (WHERE user_id IS NOT NULL AND NOT starts_with(upper(user_id), 'USER')) AS no_prefix,
+    count(*) FILTER (WHERE content_type IS NOT NULL AND content_type NOT IN ('wakeup', 'course', 'sleepcast',
+      'meditation', 'wind down', 'sleep music', 'mindful activity', 'soundscape', 'workout', 'focus music'))
+      AS unknown_content_type,
+    count(*) FILTER (WHERE playback_ms IS NULL OR playback_ms < 0) AS bad_playback,
+    count(*) FILTER (WHERE duration_ms IS NULL OR duration_ms = 0) AS bad_duration,
+    count(*) FILTER (WHERE content_percentage_consumed IS NULL OR content_percentage_consumed < 0
+      OR content_percentage_consumed > 100) AS bad_percentage,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM plays)) AS repeated
+  FROM plays),
+s AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+    count(*) FILTER (WHERE paid_subscription_end_date IS NULL AND free_trial_end_date IS NULL) AS no_end,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM subscriptions)) AS repeated,
+    (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM subscriptions WHERE user_id IS NOT NULL
+      GROUP BY user_id, dt HAVING count(*) > 1)) AS shared_signup
+  FROM subscriptions),
+a AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+    count(*) FILTER (WHERE dt > client_dt) AS late,
+    count(*) FILTER (WHERE dt < client_dt) AS early,
+    count(*) FILTER (WHERE abs(dt - client_dt) > 30) AS bad_clock,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM app_events)) AS repeated
+  FROM app_events),
+m AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+    count(*) FILTER (WHERE event_name IS NULL OR event_name NOT IN ('users_messages_email_delivery',
+      'users_messages_email_open', 'users_messages_email_click', 'users_messages_email_unsubscribe',
+      'users_messages_pushnotification_send', 'users_messages_pushnotification_open')) AS unknown_event_name,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM messages)) AS repeated
+  FROM messages)
+SELECT 'plays' AS table_name, check_name, CAST(bad_rows AS BIGINT) AS bad_rows, CAST(total AS BIGINT) AS total_rows
+FROM (UNPIVOT p ON null_user, no_prefix, unknown_content_type, bad_playback, bad_duration, bad_percentage, repeated
+  INTO NAME check_name VALUE bad_rows)
+UNION ALL
+SELECT 'subscriptions', check_name, CAST(bad_rows AS BIGINT), CAST(total AS BIGINT)
+FROM (UNPIVOT s ON null_user, no_end, repeated, shared_signup INTO NAME check_name VALUE bad_rows)
+UNION ALL
+SELECT 'app_events', check_name, CAST(bad_rows AS BIGINT), CAST(total AS BIGINT)
+FROM (UNPIVOT a ON null_user, late, early, bad_clock, repeated INTO NAME check_name VALUE bad_rows)
+UNION ALL
+SELECT 'messages', check_name, CAST(bad_rows AS BIGINT), CAST(total AS BIGINT)
+FROM (UNPIVOT m ON null_user, unknown_event_name, repeated INTO NAME check_name VALUE bad_rows)
+"""

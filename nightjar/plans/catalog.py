@@ -267,6 +267,20 @@ def event_type_catalog(spark, tables_dir):
     return R.event_type_catalog(_app(spark, tables_dir))
 
 
+def custom_measure_features(spark, tables_dir, family="first_n", anchor_date=SIGNUP_DATE, horizon=28):
+    """A feature family with the example completion measures instead of a built-in set."""
+    from nightjar.operators.custom import completion_measures, family_features
+
+    subs = _subs(spark, tables_dir) if family in ("first_n", "last_n") else None
+    return family_features(family, _plays(spark, tables_dir), completion_measures(), anchor_date, horizon, subs)
+
+
+def input_quality_report(spark, tables_dir):
+    from nightjar.operators.quality import input_quality_report as report
+
+    return report(*read_logs(spark, tables_dir, PLAYS, SUBSCRIPTIONS, APP_EVENTS, MESSAGES))
+
+
 # Jobs that write history tables. Outputs go under ``warehouse``, by default a
 # fresh folder in the cluster's shared checkpoint folder.
 
