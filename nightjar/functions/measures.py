@@ -90,11 +90,22 @@ class Measure:
             raise ValueError(f"unknown measure kind {self.kind!r}")
         return out.alias(self.name)
 
-    # Mergeable form, for additive measures only.
+    # Mergeable form: everything but exact distinct counts and custom aggregates.
+
+    @property
+    def sketch_lg_k(self) -> int:
+        """HyperLogLog size for mergeable sketches matching ``rsd`` (2^k buckets)."""
+        k = 4
+        while 1.04 / (2 ** (k / 2)) > self.rsd and k < 21:
+            k += 1
+        return k
 
     def partials(self) -> list[Column]:
         """Partial aggregates for one group, named ``{name}__p{i}``."""
         n = self.name
+        if self.kind == APPROX_DISTINCT:
+            hashed = F.when(self.value.isNotNull(), F.xxhash64(self.value))
+            return [F.hll_sketch_agg(hashed, self.sketch_lg_k).alias(f"{n}__p0")]
         if self.kind == SUM:
             return [F.sum(self.value).alias(f"{n}__p0")]
         if self.kind == COUNT:
@@ -108,6 +119,8 @@ class Measure:
     def merge(self) -> list[Column]:
         """Aggregates that combine partial rows into coarser partial rows."""
         n = self.name
+        if self.kind == APPROX_DISTINCT:
+            return [F.hll_union_agg(f"{n}__p0").alias(f"{n}__p0")]
         cols = [f"{n}__p0"] if self.kind in (SUM, COUNT) else [f"{n}__p0", f"{n}__p1"]
         return [F.sum(c).alias(c) for c in cols]
 
@@ -123,6 +136,8 @@ class Measure:
             out = self._scaled(F.try_divide(p0, F.col(f"{n}__p1")))
         elif self.kind == RATIO:
             out = F.try_divide(p0, F.col(f"{n}__p1"))
+        elif self.kind == APPROX_DISTINCT:
+            out = F.coalesce(F.hll_sketch_estimate(p0), F.lit(0)).cast("bigint")
         else:
             raise ValueError(f"measure {n!r} of kind {self.kind!r} has no mergeable partials")
         return out.alias(n)

@@ -31,6 +31,7 @@ from nightjar.functions.buckets import (
 from nightjar.functions.ids import known_users
 from nightjar.operators.cohorts import DATE_COLS, SIGNUP_ANCHOR, paid_end_cohort, signup_cohort
 from nightjar.operators.joins import join_small_side
+from nightjar.operators.windows import cumulative_features
 
 DAY = "day"
 WEEK = "week"
@@ -92,6 +93,8 @@ def trailing_multi_horizon(
     """
     hs = sorted({int(h) for h in horizons})
     d = as_date(snapshot_date)
+    if all(m.kind != M.CUSTOM for m in measures):
+        return cumulative_features(log, measures, [d], hs, [horizon_label(h) for h in hs], "horizon", day_col)
     rows = known_users(log).where(F.col(day_col).between(d - _days(hs[-1]), d - _days(1)))
     offset = F.datediff(F.lit(d), F.col(day_col))
     fitting = F.filter(F.array(*[F.lit(h) for h in hs]), lambda h: offset <= h)
@@ -272,11 +275,22 @@ def snapshot_features(
     day_col: str = "dt",
     id_prefix: str | None = None,
 ) -> DataFrame:
-    """Measures per user, snapshot date and cumulative window."""
+    """Measures per user, snapshot date and cumulative window ``last_{w}w``.
+
+    Built-in measure kinds go through the compact cumulative plan of
+    ``windows.cumulative_features``; custom aggregates, which cannot be
+    merged, are computed over rows repeated per window.
+    """
     keys = ["user_id", "snapshot_date", "weeks_before_snapshot"]
-    rows = snapshot_rows(log, snapshot_dates, horizon_weeks, windows, day_col, id_prefix)
-    if rows is None:
+    ws = active_windows(windows, horizon_weeks)
+    if not ws:
         return _empty_like(log, keys, measures, day_col)
+    if all(m.kind != M.CUSTOM for m in measures):
+        return cumulative_features(
+            log, measures, snapshot_dates, [7 * w for w in ws], [window_label(w) for w in ws],
+            "weeks_before_snapshot", day_col, id_prefix,
+        )
+    rows = snapshot_rows(log, snapshot_dates, horizon_weeks, windows, day_col, id_prefix)
     return rows.groupBy(*keys).agg(*M.aggregates(measures))
 
 
