@@ -134,6 +134,13 @@ def cohort_backfill(spark, tables_dir, first_day="2024-01-01", last_day="2024-01
     )
 
 
+def first_n_events_backfill(spark, tables_dir, first_day="2024-01-01", last_day="2024-01-31", horizon_days=28):
+    """Onboarding app-event table for every signup day in a range, in one job."""
+    return TB.first_n_events_table(
+        _app(spark, tables_dir), _subs(spark, tables_dir), date_range(first_day, last_day), horizon_days
+    )
+
+
 def subscription_dedupe(spark, tables_dir):
     return dedupe_subscriptions(_subs(spark, tables_dir))
 
@@ -244,6 +251,12 @@ def snapshot_backfill(spark, tables_dir, snapshot_dates=tuple(MONTHLY_SNAPSHOTS_
     return TB.snapshot_engagement_table(_plays(spark, tables_dir), list(snapshot_dates), horizon_weeks)
 
 
+def snapshot_events_backfill(spark, tables_dir, snapshot_dates=tuple(MONTHLY_SNAPSHOTS_2024), horizon_weeks=52):
+    """Snapshot app-event and messaging table for twelve monthly dates in one job."""
+    return TB.snapshot_events_table(_app(spark, tables_dir), _msgs(spark, tables_dir), list(snapshot_dates),
+                                    horizon_weeks)
+
+
 # Whole-log rollups and audits.
 
 

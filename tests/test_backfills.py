@@ -93,3 +93,15 @@ def test_approx_snapshot_within_error(spark, sf001):
         assert (merged[c + "_a"] >= 0).all()
     for c in ["playback_minutes", "duration_minutes", "evening_playback_minutes"]:
         assert ((merged[c] - merged[c + "_a"]).abs().fillna(0) < 1e-6).all(), c
+
+
+def test_events_backfills_equal_single_runs(spark, sf001):
+    app, msgs, subs = read_logs(spark, sf001, "app_events", "messages", "subscriptions")
+    days = ["2024-01-02", "2024-01-05"]
+    many = TB.first_n_events_table(app, subs, days, 28)
+    singles = _union([TB.first_n_events_table(app, subs, d, 28) for d in days])
+    assert_same(many, singles.toPandas(), ["user_id", "signup_date"])
+    snaps = SNAPSHOTS[:3]
+    many = TB.snapshot_events_table(app, msgs, snaps)
+    singles = _union([TB.snapshot_events_table(app, msgs, d) for d in snaps])
+    assert_same(many, singles.toPandas(), ["user_id", "snapshot_date"])
