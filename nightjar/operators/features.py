@@ -141,7 +141,8 @@ def first_n_rows(
     if label_day_col != day_col:
         on = on & (F.datediff(F.col(label_day_col), F.col(SIGNUP_ANCHOR)) <= horizon_days)
     joined = join_small_side(logs, cohort, on).drop("_uid", "window_end")
-    return joined.withColumn("_offset", F.datediff(F.col(label_day_col), F.col(SIGNUP_ANCHOR)))
+    joined = joined.withColumn("_offset", F.datediff(F.col(label_day_col), F.col(SIGNUP_ANCHOR)))
+    return joined.withColumn("_reach", F.greatest(F.datediff(day, F.col(SIGNUP_ANCHOR)), F.col("_offset")))
 
 
 def first_n_features(
@@ -172,7 +173,8 @@ def last_n_rows(log: DataFrame, subscriptions: DataFrame, end_dates, horizon_day
     end = F.col("paid_subscription_end_date")
     on = (F.col("_uid") == F.col("user_id")) & (day <= end) & (F.datediff(end, day) <= horizon_days)
     joined = join_small_side(logs, cohort, on).drop("_uid")
-    return joined.withColumn("_offset", F.datediff(end, day))
+    joined = joined.withColumn("_offset", F.datediff(end, day))
+    return joined.withColumn("_reach", F.col("_offset"))
 
 
 def last_n_features(

@@ -20,8 +20,10 @@ from nightjar.functions import measures as M
 from nightjar.functions.buckets import (
     SNAPSHOT_WINDOWS,
     as_date,
+    day_label,
     day_labels,
     horizon_label,
+    week_label,
     week_labels,
     window_labels,
 )
@@ -51,10 +53,26 @@ def _fill_zero(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.na.fill(0, subset=numeric)
 
 
-def _bucketed_table(daily, weekly, keys, day_col, week_col, horizon_days, daily_measures, weekly_measures):
-    d = pivot_fixed(daily, keys, day_col, day_labels(horizon_days), M.names(daily_measures))
-    w = pivot_fixed(weekly, keys, week_col, week_labels(horizon_days - 1), M.names(weekly_measures))
-    return _fill_zero(d.join(w, keys, "left"), keys)
+def _bucketed_table(rows, keys, horizon_days, daily_measures, weekly_measures):
+    """Daily block over ``horizon_days`` and weekly block over ``horizon_days - 1``, from one frame.
+
+    ``rows`` are aligned log rows with ``_offset`` (the bucket day offset) and
+    ``_reach`` (the largest day offset the row's filters use). Each row goes to
+    its day bucket and, when it lies within ``horizon_days - 1``, to its week
+    bucket; one aggregation computes both blocks and one pivot widens them, so
+    the log is scanned and joined to the cohort once. Absent values are 0.
+    """
+    week = F.when(F.col("_reach") <= horizon_days - 1, week_label(F.col("_offset")))
+    buckets = F.array_compact(F.array(day_label(F.col("_offset")), week))
+    rows = rows.withColumn("_bucket", F.explode(buckets))
+    daily_names = M.names(daily_measures)
+    weekly_names = M.names(weekly_measures)
+    measures = daily_measures + [m for m in weekly_measures if m.name not in daily_names]
+    long = rows.groupBy(*keys, "_bucket").agg(*M.aggregates(measures))
+    days, weeks = day_labels(horizon_days), week_labels(horizon_days - 1)
+    wide = pivot_fixed(long, keys, "_bucket", days + weeks, M.names(measures))
+    cols = [f"{lab}_{m}" for lab in days for m in daily_names] + [f"{lab}_{m}" for lab in weeks for m in weekly_names]
+    return _fill_zero(wide.select(*keys, *cols), keys)
 
 
 # First N days after signup.
@@ -62,16 +80,9 @@ def _bucketed_table(daily, weekly, keys, day_col, week_col, horizon_days, daily_
 
 def first_n_table(log, subscriptions, signup_dates, horizon_days, daily_measures, weekly_measures,
                   day_col="dt", label_day_col=None) -> DataFrame:
-    """Daily block over ``horizon_days`` and weekly block over ``horizon_days - 1``.
-
-    One row per cohort user with activity in the daily window; NULLs are 0.
-    """
-    daily = FX.first_n_features(log, subscriptions, daily_measures, signup_dates, horizon_days,
-                                FX.DAY, day_col, label_day_col)
-    weekly = FX.first_n_features(log, subscriptions, weekly_measures, signup_dates, horizon_days - 1,
-                                 FX.WEEK, day_col, label_day_col)
-    return _bucketed_table(daily, weekly, FIRST_N_KEYS, "days_from_signup", "weeks_from_signup",
-                           horizon_days, daily_measures, weekly_measures)
+    """One row per cohort user with activity in the first ``horizon_days`` days."""
+    rows = FX.first_n_rows(log, subscriptions, signup_dates, horizon_days, day_col, label_day_col)
+    return _bucketed_table(rows, FIRST_N_KEYS, horizon_days, daily_measures, weekly_measures)
 
 
 def first_n_engagement_table(plays, subscriptions, signup_dates, horizon_days=28) -> DataFrame:
@@ -96,10 +107,9 @@ def first_n_combined_table(plays, app_events, subscriptions, signup_dates, horiz
 
 def last_n_table(log, subscriptions, end_dates, horizon_days, daily_measures, weekly_measures,
                  day_col="dt") -> DataFrame:
-    daily = FX.last_n_features(log, subscriptions, daily_measures, end_dates, horizon_days, FX.DAY, day_col)
-    weekly = FX.last_n_features(log, subscriptions, weekly_measures, end_dates, horizon_days - 1, FX.WEEK, day_col)
-    return _bucketed_table(daily, weekly, LAST_N_KEYS, "days_until_cancel", "weeks_until_cancel",
-                           horizon_days, daily_measures, weekly_measures)
+    """One row per ending subscriber with activity in the last ``horizon_days`` days."""
+    rows = FX.last_n_rows(log, subscriptions, end_dates, horizon_days, day_col)
+    return _bucketed_table(rows, LAST_N_KEYS, horizon_days, daily_measures, weekly_measures)
 
 
 def last_n_engagement_table(plays, subscriptions, end_dates, horizon_days=56) -> DataFrame:
