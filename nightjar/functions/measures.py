@@ -100,20 +100,28 @@ class Measure:
             k += 1
         return k
 
-    def partials(self) -> list[Column]:
-        """Partial aggregates for one group, named ``{name}__p{i}``."""
+    def partials(self, where: Column | None = None) -> list[Column]:
+        """Partial aggregates for one group, named ``{name}__p{i}``.
+
+        ``where`` restricts the rows that feed them (others count as absent).
+        """
         n = self.name
+
+        def only(c: Column) -> Column:
+            return c if where is None else F.when(where, c)
+
         if self.kind == APPROX_DISTINCT:
             hashed = F.when(self.value.isNotNull(), F.xxhash64(self.value))
-            return [F.hll_sketch_agg(hashed, self.sketch_lg_k).alias(f"{n}__p0")]
+            return [F.hll_sketch_agg(only(hashed), self.sketch_lg_k).alias(f"{n}__p0")]
         if self.kind == SUM:
-            return [F.sum(self.value).alias(f"{n}__p0")]
+            return [F.sum(only(self.value)).alias(f"{n}__p0")]
         if self.kind == COUNT:
-            return [F.count_if(self.value).alias(f"{n}__p0")]
+            return [F.count_if(only(self.value)).alias(f"{n}__p0")]
         if self.kind == MEAN:
-            return [F.sum(self.value).alias(f"{n}__p0"), F.count(self.value).alias(f"{n}__p1")]
+            v = only(self.value)
+            return [F.sum(v).alias(f"{n}__p0"), F.count(v).alias(f"{n}__p1")]
         if self.kind == RATIO:
-            return [F.sum(self.value).alias(f"{n}__p0"), F.sum(self.denominator).alias(f"{n}__p1")]
+            return [F.sum(only(self.value)).alias(f"{n}__p0"), F.sum(only(self.denominator)).alias(f"{n}__p1")]
         raise ValueError(f"measure {n!r} of kind {self.kind!r} has no mergeable partials")
 
     def merge(self) -> list[Column]:

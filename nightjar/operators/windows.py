@@ -33,9 +33,6 @@ from nightjar.functions import measures as M
 from nightjar.functions.buckets import as_dates
 from nightjar.functions.ids import known_users
 
-ROWS = "__rows"
-
-
 def _segment(offset: Column, sizes: list[int]) -> Column:
     """Index of the shortest window (in days) that holds a row ``offset`` days back."""
     expr = None
@@ -79,6 +76,15 @@ def cumulative_features(
     ``window_days[j]`` is the length of window ``labels[j]``: it covers
     [D - window_days[j], D - 1]. Rows appear for windows holding at least one
     log row of the user.
+
+    The log is read once and flows through one pipeline. Each row is stacked
+    into a marker element (keyed by its day, carrying the additive partial
+    inputs) and one element per exact distinct measure (keyed by its value).
+    One aggregation gives user-day partials and, per value, the last day it was
+    seen (one snapshot) or each day it was seen (several snapshots, then
+    compacted by the next day it recurs). Every element then lands in the
+    windows that hold its day and a final aggregation per (user, snapshot,
+    window) merges partials and counts values.
     """
     dates = as_dates(snapshot_dates)
     order = sorted(range(len(window_days)), key=lambda j: window_days[j])
@@ -90,50 +96,47 @@ def cumulative_features(
     rows = rows.withColumn("_day", day)
 
     exact = [m for m in measures if m.kind == M.DISTINCT]
-    additive = [M.count_of(ROWS, F.lit(True))] + [m for m in measures if m.kind != M.DISTINCT]
-    keys = ["user_id", "snapshot_date", "_j"]
-
-    # Additive measures: user-day partials, fanned out to windows, merged.
-    daily = rows.groupBy("user_id", "_day").agg(*[p for m in additive for p in m.partials()])
-    daily = _with_snapshots(daily, F.col("_day"), dates, span)
-    daily = daily.withColumn("_seg", _segment(F.datediff(F.col("snapshot_date"), F.col("_day")), sizes))
-    merged = _to_windows(daily, len(sizes)).groupBy(*keys).agg(*[c for m in additive for c in m.merge()])
-    out = merged.select(*keys, *[m.finish() for m in additive])
-
-    if exact:
-        out = out.join(_exact_distinct(rows, exact, dates, sizes, span), keys, "left")
-        out = out.select(*[c for c in out.columns if c not in {m.name for m in exact}],
-                         *[F.coalesce(F.col(m.name), F.lit(0)).cast("bigint").alias(m.name) for m in exact])
+    additive = [m for m in measures if m.kind != M.DISTINCT]
+    many = len(dates) > 1
 
-    label = F.element_at(F.array(*[F.lit(x) for x in names]), F.col("_j") + 1)
-    return out.select("user_id", "snapshot_date", label.alias(label_col), *[F.col(m.name) for m in measures])
-
-
-def _exact_distinct(rows: DataFrame, exact: list[M.Measure], dates, sizes: list[int], span: int) -> DataFrame:
-    """Exact distinct counts per (user, snapshot_date, _j) for the given measures."""
     fields = [f"_v{i}" for i in range(len(exact))]
-    elems = [
-        F.struct(F.lit(i).alias("_k"), *[F.when(F.lit(i == j), exact[j].value).alias(fields[j]) for j in range(len(exact))])
+    marker = F.struct(F.lit(-1).alias("_k"), F.col("_day").alias("_d"),
+                      *[F.when(F.lit(False), m.value).alias(f) for m, f in zip(exact, fields)])
+    elems = [marker] + [
+        F.struct(F.lit(i).alias("_k"), (F.col("_day") if many else F.lit(None).cast("date")).alias("_d"),
+                 *[F.when(F.lit(i == j), exact[j].value).alias(fields[j]) for j in range(len(exact))])
         for i in range(len(exact))
     ]
-    stacked = rows.select("user_id", "_day", F.explode(F.array(*elems)).alias("_e")).select("user_id", "_day", "_e.*")
-    stacked = stacked.where(reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields]))
-    value = ["user_id", "_k", *fields]
-
-    if len(dates) == 1:
-        last = stacked.groupBy(*value).agg(F.max("_day").alias("_day"))
-        last = last.withColumn("_seg", _segment(F.datediff(F.lit(dates[0]), F.col("_day")), sizes))
-        counts = last.groupBy("user_id", "_k", "_seg").agg(F.count(F.lit(1)).alias("_n"))
-        counts = counts.withColumn("snapshot_date", F.lit(dates[0]))
+    stacked = rows.withColumn("_e", F.explode(F.array(*elems))).select("*", "_e.*").drop("_e")
+    if exact:
+        present = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields])
+        stacked = stacked.where((F.col("_k") == -1) | present)
+    is_marker = F.col("_k") == -1
+    partials = [p for m in additive for p in m.partials(is_marker)]
+    merges = [c for m in additive for c in m.merge()]
+    grouped = stacked.groupBy("user_id", "_k", "_d", *fields).agg(F.max("_day").alias("_last"), *partials)
+
+    if not many:
+        # Markers sit on their day, values on the last day they were seen.
+        elements = grouped.select("user_id", "_k", F.col("_last").alias("_day"), F.lit(1).alias("_n"),
+                                  *[f"{m.name}__p{i}" for m in additive for i in range(len(m.merge()))])
+        elements = elements.withColumn("snapshot_date", F.lit(dates[0]))
     else:
-        seen = stacked.select(*value, "_day").distinct()
-        nxt = seen.withColumn("_next", F.lead("_day").over(Window.partitionBy(*value).orderBy("_day")))
-        compact = nxt.groupBy("user_id", "_k", "_day", "_next").agg(F.count(F.lit(1)).alias("_n"))
-        compact = _with_snapshots(compact, F.col("_day"), dates, span, F.col("_next"))
-        compact = compact.withColumn("_seg", _segment(F.datediff(F.col("snapshot_date"), F.col("_day")), sizes))
-        counts = compact.groupBy("user_id", "snapshot_date", "_k", "_seg").agg(F.sum("_n").alias("_n"))
-
-    per_window = _to_windows(counts, len(sizes))
-    return per_window.groupBy("user_id", "snapshot_date", "_j").agg(
-        *[F.sum(F.when(F.col("_k") == i, F.col("_n"))).alias(m.name) for i, m in enumerate(exact)]
+        # Each day a value was seen serves the snapshots up to the next day it recurs.
+        value_key = ["user_id", "_k", *fields]
+        nxt = F.when(~is_marker, F.lead("_d").over(Window.partitionBy(*value_key).orderBy("_d")))
+        linked = grouped.withColumn("_next", nxt)
+        elements = linked.groupBy("user_id", "_k", F.col("_d").alias("_day"), "_next").agg(
+            F.count(F.lit(1)).alias("_n"), *merges
+        )
+        elements = _with_snapshots(elements, F.col("_day"), dates, span, F.col("_next"))
+    elements = elements.withColumn("_seg", _segment(F.datediff(F.col("snapshot_date"), F.col("_day")), sizes))
+    keys = ["user_id", "snapshot_date", "_j"]
+    counts = [F.sum(F.when(F.col("_k") == i, F.col("_n"))).alias(f"_n{i}") for i in range(len(exact))]
+    windowed = _to_windows(elements, len(sizes)).groupBy(*keys).agg(*merges, *counts)
+    label = F.element_at(F.array(*[F.lit(x) for x in names]), F.col("_j") + 1)
+    finished = {m.name: m.finish() for m in additive}
+    finished.update(
+        {m.name: F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias(m.name) for i, m in enumerate(exact)}
     )
+    return windowed.select("user_id", "snapshot_date", label.alias(label_col), *[finished[m.name] for m in measures])
