@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for subscription cleaning and matured cohorts."""
+"""The same results in DuckDB SQL: subscription cleaning and matured cohorts."""
 
 from __future__ import annotations
 

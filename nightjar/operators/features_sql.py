@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the windowed feature families.
+"""The same results in DuckDB SQL: the windowed feature families.
 
 Written independently of the DataFrame code from the feature definitions, over
 views named ``plays``, ``subscriptions``, ``app_events`` and ``messages``, for

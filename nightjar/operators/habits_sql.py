@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for category picks, streaks and recency.
+"""The same results in DuckDB SQL: category picks, streaks and recency.
 
 Written from the definitions, for the standard example parameters, so tests
 can compare the DataFrame code against an independent formulation.

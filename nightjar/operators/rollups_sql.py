@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for whole-log rollups and audits."""
+"""The same results in DuckDB SQL: whole-log rollups and audits."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trailing user profile."""
+"""The same results in DuckDB SQL: the trailing user profile."""
 
 from __future__ import annotations
 
