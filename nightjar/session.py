@@ -2,7 +2,9 @@
 
 Adaptive execution sizes shuffle partitions from measured map output and
 splits skewed join partitions, which the cohort joins rely on when a cohort is
-too large to broadcast. Time-of-day features are computed in UTC whatever the
+too large to broadcast. Partition sizes (``spark.sql.files.maxPartitionBytes``,
+``spark.sql.adaptive.advisoryPartitionSizeInBytes``) are left to the cluster:
+larger values suit very large inputs, Spark's defaults suit small ones. Time-of-day features are computed in UTC whatever the
 session time zone, but UTC keeps displayed instants consistent.
 """
 
@@ -14,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
