@@ -52,3 +52,22 @@ def test_large_cohort_is_not_broadcast(spark, sf0001):
 def test_building_a_wide_table_runs_no_pivot_discovery(spark, sf0001):
     df = C.last_n_engagement_table(spark, sf0001)
     assert len(df.columns) == 1402
+
+
+def test_date_partitioned_logs_prune_partitions(spark, sf0001, scratch_dir):
+    """With a log stored by day, the window becomes a partition filter."""
+    from nightjar.operators import features as FX
+    from nightjar.sources.logs import read_log, read_logs
+
+    plays = read_logs(spark, sf0001, "plays")[0]
+    path = f"{scratch_dir}/plays"
+    plays.write.partitionBy("dt").parquet(path)
+    by_day = read_log(spark, path, "plays")
+    text = plan_text(FX.trailing_engagement(by_day, "2024-10-01", 28))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(dt" in scan and "(dt#" in scan.split("PartitionFilters: ")[1]
+    from oracle import assert_same
+
+    expected = FX.trailing_engagement(plays, "2024-10-01", 28)
+    same = FX.trailing_engagement(by_day, "2024-10-01", 28).select(*expected.columns)
+    assert_same(same, expected.toPandas(), ["user_id"])
