@@ -298,7 +298,8 @@ def input_quality_report(spark, tables_dir):
 # fresh folder in the cluster's shared checkpoint folder.
 
 
-def _logs(spark, tables_dir, *names):
+def load_logs(spark, tables_dir, *names):
+    """The named logs of a folder, validated, as a ``Logs`` bundle for the job functions."""
     from nightjar.plans.jobs import Logs
 
     frames = dict(zip(names, read_logs(spark, tables_dir, *names)))
@@ -320,7 +321,7 @@ def _single_table_job(spark, tables_dir, family, kind, date, horizon, warehouse,
     from nightjar.plans import jobs as J
 
     which = (kind == J.ENGAGEMENT, kind == J.EVENTS)
-    logs = _logs(spark, tables_dir, *needs)
+    logs = load_logs(spark, tables_dir, *needs)
     return J.run_family(spark, logs, family, [date], horizon, _warehouse(spark, warehouse, label), which=which)
 
 
@@ -359,7 +360,7 @@ def scheduled_feature_run(spark, tables_dir, as_of=RUN_DAY, warehouse=None):
     """The daily launcher for one run day; returns one summary row per table."""
     from nightjar.plans import jobs as J
 
-    logs = _logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
+    logs = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
     summary = J.scheduled_feature_run(spark, logs, as_of, _warehouse(spark, warehouse, "scheduled_feature_run"))
     return summary
 
@@ -370,7 +371,7 @@ def feature_job_entry(spark, tables_dir, family="first_n", anchor_date=SIGNUP_DA
     from nightjar.plans import jobs as J
 
     J.validate_args(family, anchor_date, horizon)
-    logs = _logs(spark, tables_dir, PLAYS, APP_EVENTS, MESSAGES, SUBSCRIPTIONS)
+    logs = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, MESSAGES, SUBSCRIPTIONS)
     wh = _warehouse(spark, warehouse, "feature_job_entry")
     return J.feature_job(spark, logs, family, anchor_date, horizon, wh, engagement_dest, events_dest)
 
@@ -380,7 +381,7 @@ def feature_backfill_job(spark, tables_dir, first_day="2024-01-01", last_day="20
     """Restartable first-N backfill of a range of signup days."""
     from nightjar.plans import jobs as J
 
-    logs = _logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
+    logs = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
     wh = _warehouse(spark, warehouse, "feature_backfill_job")
     return J.backfill(spark, logs, "first_n", date_range(first_day, last_day), horizon_days, wh, chunk_days=chunk_days)
 

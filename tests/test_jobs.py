@@ -13,7 +13,7 @@ from oracle import assert_same
 
 
 def _logs(spark, folder):
-    return C._logs(spark, folder, "plays", "app_events", "messages", "subscriptions")
+    return C.load_logs(spark, folder, "plays", "app_events", "messages", "subscriptions")
 
 
 def _stored_count(spark, path):
