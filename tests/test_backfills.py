@@ -1,8 +1,6 @@
 """Multi-date runs equal the union of single-date runs, and brute force."""
 
-import os
 
-from pyspark.sql import functions as F
 
 from nightjar.functions import measures as M
 from nightjar.operators import features as FX
