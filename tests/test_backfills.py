@@ -1,7 +1,5 @@
 """Multi-date runs equal the union of single-date runs, and brute force."""
 
-
-
 from nightjar.functions import measures as M
 from nightjar.operators import features as FX
 from nightjar.plans import tables as TB
