@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nightjar.functions import measures as M
 from nightjar.functions.buckets import (
@@ -44,13 +43,15 @@ def pivot_fixed(long: DataFrame, keys: list[str], label_col: str, labels: list[s
     """
     aggs = [F.first(m).alias(m) for m in measures]
     wide = long.groupBy(*keys).pivot(label_col, labels).agg(*aggs)
-    names = [f"{lab}_{m}" for lab in labels for m in measures]
-    return wide.toDF(*keys, *names)
+    if len(measures) > 1:
+        # Spark already names multi-measure pivot columns {label}_{measure}.
+        return wide
+    return wide.toDF(*keys, *[f"{lab}_{measures[0]}" for lab in labels])
 
 
 def _fill_zero(df: DataFrame, keys: list[str]) -> DataFrame:
-    numeric = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, T.NumericType)]
-    return df.na.fill(0, subset=numeric)
+    """NULL numeric cells become 0; keys are never numeric here, so one fill covers all."""
+    return df.na.fill(0)
 
 
 def _bucketed_table(rows, keys, horizon_days, daily_measures, weekly_measures):
@@ -71,8 +72,10 @@ def _bucketed_table(rows, keys, horizon_days, daily_measures, weekly_measures):
     long = rows.groupBy(*keys, "_bucket").agg(*M.aggregates(measures))
     days, weeks = day_labels(horizon_days), week_labels(horizon_days - 1)
     wide = pivot_fixed(long, keys, "_bucket", days + weeks, M.names(measures))
-    cols = [f"{lab}_{m}" for lab in days for m in daily_names] + [f"{lab}_{m}" for lab in weeks for m in weekly_names]
-    return _fill_zero(wide.select(*keys, *cols), keys)
+    # Drop the cells of measures computed for the other block (one call, not one per column).
+    unwanted = [f"{lab}_{m}" for lab in days for m in M.names(measures) if m not in daily_names]
+    unwanted += [f"{lab}_{m}" for lab in weeks for m in M.names(measures) if m not in weekly_names]
+    return wide.drop(*unwanted).na.fill(0)
 
 
 # First N days after signup.
