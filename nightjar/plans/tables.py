@@ -189,21 +189,18 @@ def trailing_multi_horizon_engagement(plays, snapshot_date, horizons=(7, 14, 28)
 def trailing_user_profile(plays, app_events, snapshot_date, horizon_days=28, col="content_type") -> DataFrame:
     """Trailing engagement, app events and the three category picks, one row per user.
 
-    Users present in any of the parts get a row; missing parts are NULL.
+    Engagement and picks come from one pass over plays; users present in either
+    log get a row, and the parts a user is absent from are NULL.
     """
-    from nightjar.operators.habits import FREQUENT, PLAYED, RECENT, category_picks
+    from nightjar.operators.profile import trailing_engagement_with_picks
 
     d = as_date(snapshot_date)
-    e = FX.trailing_engagement(plays, d, horizon_days)
-    a = FX.trailing_events(app_events, d, horizon_days)
-    p = category_picks(plays, [col], d, horizon_days)
-    p = p.select(
-        *SNAPSHOT_KEYS,
-        F.when(F.col("_qualified"), F.col(f"{RECENT}_{col}")).alias(f"{RECENT}_{col}"),
-        f"{PLAYED}_{col}",
-        F.when(F.col("_qualified"), F.col(f"{FREQUENT}_{col}")).alias(f"{FREQUENT}_{col}"),
-    )
-    return e.join(a, SNAPSHOT_KEYS, "full").join(p, SNAPSHOT_KEYS, "full")
+    plays_part = trailing_engagement_with_picks(plays, d, horizon_days, col)
+    events = FX.trailing_events(app_events, d, horizon_days)
+    joined = plays_part.join(events, SNAPSHOT_KEYS, "full")
+    picks = [f"most_recent_{col}", f"most_playback_{col}", f"most_freq_{col}"]
+    rest = [c for c in plays_part.columns if c not in SNAPSHOT_KEYS and c not in picks]
+    return joined.select(*SNAPSHOT_KEYS, *rest, *[c for c in events.columns if c not in SNAPSHOT_KEYS], *picks)
 
 
 def width(df: DataFrame) -> int:
