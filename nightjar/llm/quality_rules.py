@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 #: ASCII white space; everything else belongs to words.
 WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 SYMBOL_RUN = r"[#*$%&|<>]+"
 #: Runs of ASCII letters and digits with everything beyond ASCII, and runs of ASCII punctuation.
@@ -57,7 +58,6 @@ def text_shape(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return {
-        "word_chars": F.length(F.regexp_replace(text, BLANK_RUN, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOL_RUN, ""))).cast("long"),
         "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long"),
     }
@@ -91,13 +91,11 @@ def repeated_words(words: Column) -> Column:
     return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w))).cast("long")
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """Hash buckets of a text's tokens and of its neighbouring token pairs, repeats included."""
+def ngrams(text: Column, buckets: int, made) -> Column:
+    """``made(bucket of token, bucket of the token and the next one)`` for each token of a text."""
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
-    return let(tokens, lambda t: F.flatten(F.transform(t, lambda x, i: F.array(
-        F.pmod(F.xxhash64(x), F.lit(buckets)).cast("int"),
-        F.pmod(F.xxhash64(x, F.coalesce(F.get(t, i + 1), F.lit(""))), F.lit(buckets)).cast("int"),
-    ))))
+    return let(tokens, lambda t: F.transform(t, lambda x, i: made(bucket(x), bucket(x, F.get(t, i + 1)))))
 
 
 def ngram_weights(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS,
@@ -111,7 +109,7 @@ def ngram_weights(documents: DataFrame, trusted_ids: DataFrame, buckets: int = B
     trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
     grams = (
         documents.select("doc_id", "text").join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
-        .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(F.flatten(ngrams(F.col("text"), buckets, F.array))).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("is_trusted").alias("trusted"))
     every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
@@ -137,17 +135,21 @@ def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, buckets: i
     """
     weights = ngram_weights(documents, trusted_ids, buckets, pseudo_count)
     text = F.col("text")
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), lambda w: w != "")
-    counted = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
-    log_ratio = let(F.struct(ngram_buckets(text, buckets).alias("grams"), F.col("_weights").alias("weights")), lambda x: F.coalesce(
-        F.aggregate(x["grams"], F.lit(0.0), lambda total, b: total + F.get(x["weights"], b)) / F.nullif(F.size(x["grams"]), F.lit(0)), F.lit(0.0)
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
+    counted = let(words, lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), repeated_words(w).alias("n_repeat_words"),
+    ))
+    weight = lambda one, pair: F.get("_weights", one) + F.get("_weights", pair)
+    log_ratio = let(ngrams(text, buckets, weight), lambda x: F.coalesce(
+        F.aggregate(x, F.lit(0.0), lambda total, w: total + w) / F.nullif(2 * F.size(x), F.lit(0)), F.lit(0.0)
     ))
     shape = text_shape(text)
     scored = documents.withColumn("_weights", weights.scalar()).withColumn("_counted", counted).withColumn("_log_ratio", log_ratio)
     n_words, n_repeat = F.col("_counted.n_words"), F.col("_counted.n_repeat_words")
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEATED_PERCENT * n_words)
     return scored.select(*(F.col(f"`{c}`") for c in documents.columns), F.struct(
-        n_words.alias("n_words"), *(c.alias(name) for name, c in shape.items()), n_repeat.alias("n_repeat_words"),
+        n_words.alias("n_words"), F.col("_counted.word_chars").alias("word_chars"), *(c.alias(name) for name, c in shape.items()), n_repeat.alias("n_repeat_words"),
         base_failed.alias("base_failed"), F.col("_log_ratio").alias("log_ratio"),
         (~base_failed & (F.col("_log_ratio") >= min_log_ratio)).alias("kept"),
     ).alias("rules"))
