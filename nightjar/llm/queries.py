@@ -6,10 +6,13 @@ per document with counts, decisions and digests of what the operator made.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm import quality_rules
+from nightjar.llm import packing, quality_rules, sentencepiece_codec, token_counts, token_files
+from nightjar.sources.store import new_run_dir
 
 #: Labelled documents that a model or a trusted set is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -39,3 +42,34 @@ def quality_rule_decisions(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     judged = quality_rules.apply_quality_rules(documents, trusted_documents(table(spark, folder, "labels")))
     return judged.select("doc_id", "rules.*")
+
+
+def model_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sentencepiece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its ids' number and digest, whether they decode to the text, and parity with the model's own library."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    encoded = sentencepiece_codec.encode_documents(documents, model_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "same_as_library")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), model_file("word_bpe_49k.json"))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and describe what the files hold."""
+    target = new_run_dir(spark, "token-files")
+    manifest = token_files.write_token_files(table(spark, folder, "documents"), model_file("byte_bpe_50k.json"), target)
+    return token_files.read_token_files(manifest, target)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts.with_token_counts(table(spark, folder, "documents").select("doc_id", "text"), model_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", "tokens.*")
