@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm import packing, quality_rules, sentencepiece_codec, token_counts, token_files
+from nightjar.llm import packing, quality_model, quality_rules, secret_scan, sentencepiece_codec, token_counts, token_files
 from nightjar.sources.store import new_run_dir
 
 #: Labelled documents that a model or a trusted set is fitted on, at most.
@@ -73,3 +73,23 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     counted = token_counts.with_token_counts(table(spark, folder, "documents").select("doc_id", "text"), model_file("piece_bpe_32k.model"))
     return counted.select("doc_id", "tokens.*")
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: number of each plain pattern, and where all of them stand."""
+    found = secret_scan.with_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    patterns = secret_scan.KINDS[:3]
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*patterns))
+    return found.select("doc_id", *map(number, patterns), F.sha2(secret_scan.span_list(plain), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by the tree model, fitted on labels that are open to learning."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = learning_labels(table(spark, folder, "labels")).withColumnRenamed("quality", "label")
+    model = quality_model.fit_quality_model(documents, labels, MAX_LABELLED)
+    scored = quality_model.with_quality_score(documents, model)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= quality_model.MIN_GOOD).cast("int").alias("predicted"))
