@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm import packing, quality_model, quality_rules, secret_scan, sentencepiece_codec, token_counts, token_files
+from nightjar.llm import (
+    near_duplicates,
+    order_minhash,
+    packing,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    sentencepiece_codec,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from nightjar.sources.store import new_run_dir
 
 #: Labelled documents that a model or a trusted set is fitted on, at most.
@@ -93,3 +104,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_model.with_quality_score(documents, model)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= quality_model.MIN_GOOD).cast("int").alias("predicted"))
+
+
+def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document, compared with an edited copy and with its neighbour."""
+    return order_minhash.compare_neighbours(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted on labels that are open to learning."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = learning_labels(table(spark, folder, "labels")).withColumnRenamed("toxic", "label")
+    scored = toxicity.with_toxicity(documents, toxicity.fit_toxicity_model(documents, labels, MAX_LABELLED))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"))
