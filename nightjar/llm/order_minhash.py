@@ -17,12 +17,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightjar.llm.hashing import GOLDEN, mixed, ngram_hashes
 from nightjar.llm.staging import staged
 
 K, TUPLE, SKETCHES = 2, 2, 64
@@ -30,30 +30,18 @@ K, TUPLE, SKETCHES = 2, 2, 64
 BLOCK = 1 << 15
 #: Low bits of a key hold the k-mer's place in the text, the others its rank in a hash order.
 _PLACE = np.uint64((1 << 24) - 1)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, SKETCHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
-
-
 def numbered_kmers(text: str) -> np.ndarray:
     """Hashes of a text's k-mers, each with the number of earlier equal ones; a shorter text is one k-mer."""
-    words = text.split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    kmers = hashes[: max(1, len(words) - K + 1)]
-    for k in range(1, min(K, len(words))):
-        kmers = mixed(kmers) + hashes[k : k + len(kmers)]
+    kmers = ngram_hashes(text.split(), K)
     order = np.argsort(kmers, kind="stable")
     ranked = kmers[order]
-    runs = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    runs = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)])
     occurrence = np.empty(len(kmers), np.uint64)
     occurrence[order] = np.arange(len(kmers)) - np.repeat(runs, np.diff(np.append(runs, len(kmers))))
-    return mixed(kmers + occurrence * _MIX)
+    return mixed(kmers + occurrence * GOLDEN)
 
 
 def fingerprint(text: str) -> np.ndarray:

@@ -118,3 +118,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.with_toxicity(documents, toxicity.fit_toxicity_model(documents, labels, MAX_LABELLED))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def near_duplicates_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and which document of a group stays."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
