@@ -65,6 +65,9 @@ class TextEncoder:
 
     def __init__(self, encode_words, prefix_space: bool, splits: bool):
         self.encode_words, self.prefix_space, self.splits = encode_words, prefix_space, splits
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -105,7 +108,7 @@ class TextEncoder:
     def learn(self, words: list[str]) -> np.ndarray:
         """Places of ``words`` in the tables of ids, encoding the new ones."""
         if len(self.known) > MAX_KNOWN:
-            self.__init__(self.encode_words, self.prefix_space, self.splits)
+            self.forget()
         places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(places < 0)
         new = list(dict.fromkeys(words[i] for i in missing))

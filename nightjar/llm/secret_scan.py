@@ -135,7 +135,7 @@ def secret_spans(texts: pa.Array) -> pa.Array:
 
 
 def redacted(texts: pa.Array) -> pa.Array:
-    return pa.array([None if t is None else without_secrets(t) for t in map(pa.Scalar.as_py, texts)], pa.string())
+    return pa.array([without_secrets(t.as_py()) if t.is_valid else None for t in texts], pa.string())
 
 
 def with_secrets(documents: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightjar.llm.encoders import TextEncoder, byte_slices, pieces_start_words
+from nightjar.llm.encoders import TextEncoder, byte_slices, pieces_start_words, ragged_take
 
 MARKER = "▁"
 #: Kinds of pieces and models, as numbered in the file format.
@@ -130,12 +130,31 @@ def build_tokenizer(model: PieceModel):
     return tokenizer
 
 
+class PieceText:
+    """Text of ids by table lookup, for batches; equal to what the tokenizer's decoder gives for encoded text."""
+
+    def __init__(self, model: PieceModel):
+        text = [bytes([int(p[1:-1], 16)]) if k == BYTE else p.replace(MARKER, " ").encode() for p, k in zip(model.pieces, model.kinds)]
+        self.lengths = np.fromiter(map(len, text), np.int64, len(text))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes, self.skipped = np.frombuffer(b"".join(text), np.uint8), int(model.prefix_space)
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """Texts of ``ids``, ``counts`` of them for each."""
+        starts, lengths = self.starts[ids], self.lengths[ids]
+        first = (np.cumsum(counts) - counts)[counts > 0]
+        starts[first] += self.skipped
+        lengths[first] -= self.skipped
+        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
+        return pa.Array.from_buffers(pa.large_string(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ragged_take(self.bytes, starts, lengths))]).cast(pa.string())
+
+
 class CheckedEncoder(TextEncoder):
     """Encodes with the rebuilt tokenizer and remembers the words that the model's own library encodes otherwise."""
 
-    def __init__(self, tokenizer, library, splits: bool):
-        self.tokenizer, self.library = tokenizer, library
-        super().__init__(self.compared, True, splits)
+    def __init__(self, model: PieceModel, library):
+        self.tokenizer, self.library, self.text = build_tokenizer(model), library, PieceText(model)
+        super().__init__(self.compared, True, model.words_stand_alone)
         self.differs: set[str] = set()
 
     def compared(self, words: list[str]) -> list[list[int]]:
@@ -150,8 +169,7 @@ def checked_encoder(content: bytes, threads: int) -> CheckedEncoder:
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
     from sentencepiece import SentencePieceProcessor
 
-    model = read_model(content)
-    return CheckedEncoder(build_tokenizer(model), SentencePieceProcessor(model_proto=content), model.words_stand_alone)
+    return CheckedEncoder(read_model(content), SentencePieceProcessor(model_proto=content))
 
 
 def encode_documents(documents: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
@@ -173,8 +191,7 @@ def encode_documents(documents: DataFrame, model_path: str, threads: int = 2) ->
                 numbers, found, words = encoder.words(texts)
                 odd = np.array([w in encoder.differs for w in found], bool) if encoder.differs else np.zeros(len(found), bool)
                 same = encoder.per_text(odd[numbers].astype(np.int64), words) == 0 if found else np.ones(len(texts), bool)
-                decoded = encoder.tokenizer.decode_batch([ids[e - n : e].tolist() for e, n in zip(ends, counts)], skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), lists, pa.array(decoded, pa.string()), pa.array(same)], ["doc_id", "ids", "decoded", "same_as_library"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), lists, encoder.text.decode(ids, counts), pa.array(same)], ["doc_id", "ids", "decoded", "same_as_library"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string, same_as_library boolean")
 

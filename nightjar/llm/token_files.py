@@ -136,5 +136,5 @@ def read_token_files(manifest: DataFrame, folder: str, with_ids: bool = False) -
                     columns.append(pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    files = manifest.select("path", "doc_ids", "start").repartition(F.col("path"))
+    files = manifest.select("path", "doc_ids", "start").repartition(max(1, manifest.count()), "path")  # a file is work for a task, however short its row
     return files.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
