@@ -22,8 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once, and distinct words a process remembers.
-BATCH_BYTES = 16 << 20
-MAX_KNOWN = 1_000_000
+BATCH_BYTES = 8 << 20
+MAX_KNOWN = 700_000
 
 _SPACE, _NEWLINE, _LATIN_LEAD = 0x20, 0x0A, 0xC3
 #: Marks that always start a token of their own after a letter.
