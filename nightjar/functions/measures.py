@@ -63,10 +63,6 @@ class Measure:
             return self
         return Measure(self.name, APPROX_DISTINCT, self.value, rsd=rsd)
 
-    @property
-    def is_distinct(self) -> bool:
-        return self.kind in (DISTINCT, APPROX_DISTINCT)
-
     def _scaled(self, c: Column) -> Column:
         return c / F.lit(self.divisor) if self.divisor != 1.0 else c
 

@@ -70,9 +70,9 @@ def trailing_engagement(plays: DataFrame, snapshot_date, horizon_days: int = 28)
 
 
 def approx_trailing_engagement(plays: DataFrame, snapshot_date, horizon_days: int = 28, rsd: float = 0.01) -> DataFrame:
-    """Trailing engagement with HyperLogLog distinct counts (one pass, no value sets)."""
-    ms = [m.approximate(rsd) for m in M.engagement_measures()]
-    return trailing_features(plays, ms, snapshot_date, horizon_days)
+    """Trailing engagement with HyperLogLog distinct counts, merged from sketches per user and day."""
+    ms = M.prefixed([m.approximate(rsd) for m in M.engagement_measures()], horizon_label(horizon_days) + "_")
+    return trailing_multi_horizon(plays, ms, snapshot_date, [horizon_days]).drop("horizon")
 
 
 def trailing_events(app_events: DataFrame, snapshot_date, horizon_days: int = 28) -> DataFrame:

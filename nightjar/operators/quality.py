@@ -8,7 +8,7 @@ validated against its declaration before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.functions.ids import ACCOUNT_PREFIX
@@ -91,15 +91,14 @@ def _subscription_report(subscriptions: DataFrame) -> DataFrame:
     """Subscription checks, plus rows of a known user sharing their signup day with another row."""
     validate(subscriptions, SUBSCRIPTIONS, required_only=False)
     cols = subscriptions.columns
-    pair_rows = F.count(F.lit(1)).over(Window.partitionBy("user_id", "dt"))
-    subs = subscriptions.select(*cols, pair_rows.alias("_pair_rows"))
+    signups = subscriptions.where("user_id is not null").groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("n"))
+    shared = signups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("shared_signup"))
     checks = subscription_checks()
-    row = subs.agg(
+    row = subscriptions.agg(
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count_if(c).alias(n) for n, c in checks],
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).alias("repeated"),
-        F.count_if(F.col("user_id").isNotNull() & (F.col("_pair_rows") > 1)).alias("shared_signup"),
-    )
+    ).withColumn("shared_signup", shared.scalar())
     return _long(row, SUBSCRIPTIONS, [n for n, _ in checks] + ["repeated", "shared_signup"])
 
 

@@ -280,12 +280,20 @@ def event_type_catalog(spark, tables_dir):
     return R.event_type_catalog(_app(spark, tables_dir))
 
 
-def custom_measure_features(spark, tables_dir, family="first_n", anchor_date=SIGNUP_DATE, horizon=28):
-    """A feature family with the example completion measures instead of a built-in set."""
+def custom_measure_features(spark, tables_dir, family="first_n", anchor_date=SIGNUP_DATE, horizon=28, log=PLAYS,
+                            measures=None):
+    """A feature family over one log with the caller's own measures.
+
+    ``log`` is plays, app_events or messages; ``measures`` is a list of
+    ``Measure``, by default the example completion measures over plays.
+    """
     from nightjar.operators.custom import completion_measures, family_features
 
+    if measures is None and log != PLAYS:
+        raise ValueError(f"measures over {log} must be given")
     subs = _subs(spark, tables_dir) if family in ("first_n", "last_n") else None
-    return family_features(family, _plays(spark, tables_dir), completion_measures(), anchor_date, horizon, subs)
+    rows, day_col = read_logs(spark, tables_dir, log)[0], "client_dt" if log == APP_EVENTS else "dt"
+    return family_features(family, rows, measures or completion_measures(), anchor_date, horizon, subs, day_col=day_col)
 
 
 def input_quality_report(spark, tables_dir):
@@ -295,7 +303,7 @@ def input_quality_report(spark, tables_dir):
 
 
 # Jobs that write history tables. Outputs go under ``warehouse``, by default a
-# fresh folder in the cluster's shared checkpoint folder.
+# folder of the job and its logs in the cluster's shared checkpoint folder.
 
 
 def load_logs(spark, tables_dir, *names):
@@ -311,10 +319,10 @@ def load_logs(spark, tables_dir, *names):
     )
 
 
-def _warehouse(spark, warehouse, label):
-    from nightjar.sources.store import new_run_dir
+def _warehouse(spark, tables_dir, warehouse, label):
+    from nightjar.sources.store import job_dir
 
-    return warehouse or new_run_dir(spark, label)
+    return warehouse or job_dir(spark, label, tables_dir)
 
 
 def _single_table_job(spark, tables_dir, family, kind, date, horizon, warehouse, label, needs):
@@ -322,7 +330,7 @@ def _single_table_job(spark, tables_dir, family, kind, date, horizon, warehouse,
 
     which = (kind == J.ENGAGEMENT, kind == J.EVENTS)
     logs = load_logs(spark, tables_dir, *needs)
-    return J.run_family(spark, logs, family, [date], horizon, _warehouse(spark, warehouse, label), which=which)
+    return J.run_family(spark, logs, family, [date], horizon, _warehouse(spark, tables_dir, warehouse, label), which=which)
 
 
 def first_n_engagement_job(spark, tables_dir, signup_date=SIGNUP_DATE, horizon_days=28, warehouse=None):
@@ -361,7 +369,7 @@ def scheduled_feature_run(spark, tables_dir, as_of=RUN_DAY, warehouse=None):
     from nightjar.plans import jobs as J
 
     logs = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
-    summary = J.scheduled_feature_run(spark, logs, as_of, _warehouse(spark, warehouse, "scheduled_feature_run"))
+    summary = J.scheduled_feature_run(spark, logs, as_of, _warehouse(spark, tables_dir, warehouse, "scheduled_feature_run"))
     return summary
 
 
@@ -372,7 +380,7 @@ def feature_job_entry(spark, tables_dir, family="first_n", anchor_date=SIGNUP_DA
 
     J.validate_args(family, anchor_date, horizon)
     logs = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, MESSAGES, SUBSCRIPTIONS)
-    wh = _warehouse(spark, warehouse, "feature_job_entry")
+    wh = _warehouse(spark, tables_dir, warehouse, "feature_job_entry")
     return J.feature_job(spark, logs, family, anchor_date, horizon, wh, engagement_dest, events_dest)
 
 
@@ -382,7 +390,7 @@ def feature_backfill_job(spark, tables_dir, first_day="2024-01-01", last_day="20
     from nightjar.plans import jobs as J
 
     logs = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, SUBSCRIPTIONS)
-    wh = _warehouse(spark, warehouse, "feature_backfill_job")
+    wh = _warehouse(spark, tables_dir, warehouse, "feature_backfill_job")
     return J.backfill(spark, logs, "first_n", date_range(first_day, last_day), horizon_days, wh, chunk_days=chunk_days)
 
 
@@ -398,7 +406,7 @@ def feature_table_append(spark, tables_dir, first_date=TRAILING_DATE, second_dat
     from nightjar.sources.store import read_features, write_features
 
     plays = _plays(spark, tables_dir)
-    path = f"{_warehouse(spark, warehouse, 'feature_table_append')}/features__trailing_engagement"
+    path = f"{_warehouse(spark, tables_dir, warehouse, 'feature_table_append')}/features__trailing_engagement"
     write_features(FX.trailing_engagement(plays, first_date, horizon_days), path, "snapshot_date")
     wider = FX.trailing_engagement(plays, second_date, horizon_days).join(
         H.most_played_category(plays, "content_type", second_date, horizon_days), ["user_id", "snapshot_date"], "left"
@@ -411,16 +419,12 @@ def feature_table_append(spark, tables_dir, first_date=TRAILING_DATE, second_dat
 # Streaming jobs, run as a catch-up over everything present, then read back.
 
 
-def _stream_root(spark, root, label):
-    return _warehouse(spark, root, label)
-
-
 def streaming_daily_engagement(spark, tables_dir, root=None, max_files_per_trigger=None):
     """Stream the plays log into a daily engagement table and return that table."""
     from nightjar.sources.logs import table_path
     from nightjar.streaming import jobs as S
 
-    root = _stream_root(spark, root, "streaming_daily_engagement")
+    root = _warehouse(spark, tables_dir, root, "streaming_daily_engagement")
     S.streaming_daily_engagement(spark, table_path(tables_dir, PLAYS), root, max_files_per_trigger).awaitTermination()
     return S.daily_engagement_output(spark, root)
 
@@ -430,7 +434,7 @@ def streaming_app_event_counts(spark, tables_dir, root=None, max_files_per_trigg
     from nightjar.sources.logs import table_path
     from nightjar.streaming import jobs as S
 
-    root = _stream_root(spark, root, "streaming_app_event_counts")
+    root = _warehouse(spark, tables_dir, root, "streaming_app_event_counts")
     S.streaming_app_event_counts(spark, table_path(tables_dir, APP_EVENTS), root, max_files_per_trigger).awaitTermination()
     return S.app_event_counts_output(spark, root)
 
@@ -439,6 +443,6 @@ def streaming_message_counts(spark, tables_dir, root=None, max_files_per_trigger
     from nightjar.sources.logs import table_path
     from nightjar.streaming import jobs as S
 
-    root = _stream_root(spark, root, "streaming_message_counts")
+    root = _warehouse(spark, tables_dir, root, "streaming_message_counts")
     S.streaming_message_counts(spark, table_path(tables_dir, MESSAGES), root, max_files_per_trigger).awaitTermination()
     return S.message_counts_output(spark, root)

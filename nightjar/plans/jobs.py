@@ -102,7 +102,7 @@ def write_table(spark: SparkSession, table: DataFrame, warehouse: str, name: str
     """Write one wide table for its anchor dates and summarise what is stored."""
     path = os.path.join(warehouse, name)
     anchor = ANCHORS[family]
-    write_features(table, path, anchor, mode)
+    write_features(table, path, anchor, mode, dates)
     return write_summary(spark, name, path, table.schema, anchor, as_dates(dates), horizon)
 
 
@@ -133,6 +133,8 @@ def feature_job(spark: SparkSession, logs: Logs, family: str, anchor_date, horiz
     for name in dest:
         if not name or os.sep in name or name.startswith("."):
             raise JobArgumentError(f"destination {name!r} must be a plain table name")
+    if dest[0] == dest[1]:
+        raise JobArgumentError(f"both tables would be written to {dest[0]!r}")
     return run_family(spark, logs, family, [day], horizon, warehouse, dest)
 
 
@@ -181,7 +183,7 @@ def backfill(spark: SparkSession, logs: Logs, family: str, dates, horizon: int,
         chunk = todo[i : i + chunk_days]
         engagement, events = build_tables(logs, family, chunk, horizon)
         for table, table_name in zip((engagement, events), dest):
-            write_features(table, os.path.join(warehouse, table_name), ANCHORS[family])
+            write_features(table, os.path.join(warehouse, table_name), ANCHORS[family], dates=chunk)
             schemas[table_name] = table.schema
         mark_completed(spark, progress_path, chunk)
     if len(schemas) < 2:

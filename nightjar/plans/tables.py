@@ -201,7 +201,3 @@ def trailing_user_profile(plays, app_events, snapshot_date, horizon_days=28, col
     picks = [f"most_recent_{col}", f"most_playback_{col}", f"most_freq_{col}"]
     rest = [c for c in plays_part.columns if c not in SNAPSHOT_KEYS and c not in picks]
     return joined.select(*SNAPSHOT_KEYS, *rest, *[c for c in events.columns if c not in SNAPSHOT_KEYS], *picks)
-
-
-def width(df: DataFrame) -> int:
-    return len(df.columns)

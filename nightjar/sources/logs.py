@@ -108,9 +108,7 @@ def schema_problems(df: DataFrame, table: str, required_only: bool = True) -> li
         expected = declared[name].dataType
         if name not in actual:
             problems.append(f"{table}.{name}: missing (expected {expected.simpleString()})")
-        elif actual[name] != expected and not (
-            isinstance(expected, T.TimestampType) and isinstance(actual[name], T.TimestampNTZType)
-        ):
+        elif actual[name] != expected:
             problems.append(f"{table}.{name}: {actual[name].simpleString()}, expected {expected.simpleString()}")
     return problems
 

@@ -1,8 +1,9 @@
 """Feature history tables: Parquet folders partitioned by the anchor date.
 
-``write_features`` adds a run. By default it replaces the anchor dates present
-in the new rows and leaves every other date alone (dynamic partition
-overwrite), so running a date twice keeps one copy. ``append`` keeps earlier
+``write_features`` adds a run. By default it replaces the anchor dates of the run
+and leaves every other date alone (dynamic partition overwrite), so running a
+date twice keeps one copy. A date that was asked for and now has no rows is
+replaced by none. ``append`` keeps earlier
 copies instead. New columns are welcome: each run writes its own files, and
 ``read_features`` merges the schemas, giving NULL where an older run lacks a
 column.
@@ -15,27 +16,46 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from nightjar.functions.buckets import as_dates
+
 REPLACE = "replace"
 APPEND = "append"
 
 
-def write_features(df: DataFrame, path: str, anchor_col: str, mode: str = REPLACE) -> None:
-    """Write ``df`` into the history at ``path``, partitioned by ``anchor_col``."""
+def write_features(df: DataFrame, path: str, anchor_col: str, mode: str = REPLACE, dates=()) -> None:
+    """Write ``df`` into the history at ``path``, partitioned by ``anchor_col``.
+
+    ``dates`` are the anchor dates the run was made for. Those without rows in
+    ``df`` are emptied when replacing; their rows are counted during the write.
+    """
     if anchor_col not in df.columns:
         raise ValueError(f"anchor column {anchor_col!r} is not in the frame")
+    if mode not in (REPLACE, APPEND):
+        raise ValueError(f"unknown write mode {mode!r}; use {REPLACE!r} or {APPEND!r}")
+    dates, counted = (as_dates(dates) if dates else []) if mode == REPLACE else [], Observation()
+    if dates:
+        df = df.observe(counted, *(F.count_if(F.col(anchor_col) == F.lit(day)).alias(day.isoformat()) for day in dates))
     writer = df.write.partitionBy(anchor_col).option("compression", "zstd")
-    if mode == REPLACE:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    elif mode == APPEND:
+    if mode == APPEND:
         writer.mode("append").parquet(path)
-    else:
-        raise ValueError(f"unknown write mode {mode!r}; use {REPLACE!r} or {APPEND!r}")
+        return
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    rows = counted.get if dates else {}
+    none = df.sparkSession.createDataFrame([], df.drop(anchor_col).schema)
+    for day in dates:
+        if not rows[day.isoformat()]:
+            none.write.mode("overwrite").parquet(os.path.join(path, f"{anchor_col}={day.isoformat()}"))
+
+
+#: Conditions under which a folder simply has no data yet; other read errors are raised.
+NO_DATA = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_features(spark: SparkSession, path: str, anchor_col: str | None = None, schema: T.StructType | None = None):
@@ -47,8 +67,8 @@ def read_features(spark: SparkSession, path: str, anchor_col: str | None = None,
     reader = spark.read.option("mergeSchema", "true")
     try:
         df = reader.schema(schema).parquet(path) if schema is not None else reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in NO_DATA:
             raise
         return spark.createDataFrame([], schema)
     if anchor_col and anchor_col in df.columns:
@@ -92,3 +112,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
     return os.path.join(shared_dir(spark), "nightjar", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def job_dir(spark: SparkSession, label: str, source: str) -> str:
+    """The folder of a job over one source, the same for each call, so that reruns replace and resume."""
+    return os.path.join(shared_dir(spark), "nightjar", f"{label}-{zlib.crc32(source.rstrip('/').encode()):08x}")

@@ -2,6 +2,7 @@
 
 from nightjar.functions import measures as M
 from nightjar.operators import features as FX
+from nightjar.plans import catalog as C
 from nightjar.plans import tables as TB
 from nightjar.sources.logs import read_logs
 
@@ -101,3 +102,31 @@ def test_events_backfills_equal_single_runs(spark, sf001):
     many = TB.snapshot_events_table(app, msgs, snaps)
     singles = _union([TB.snapshot_events_table(app, msgs, d) for d in snaps])
     assert_same(many, singles.toPandas(), ["user_id", "snapshot_date"])
+
+
+def test_approximate_trailing_counts_stay_within_bounds(spark, sf001):
+    keys = ["user_id", "snapshot_date"]
+    exact = C.trailing_engagement(spark, sf001).toPandas().set_index(keys).sort_index()
+    near = C.approx_trailing_engagement(spark, sf001).toPandas().set_index(keys).sort_index()
+    assert list(exact.columns) == list(near.columns) and exact.index.equals(near.index) and len(exact)
+    counts = [c for c in exact.columns if "distinct" in c or c.endswith("content_starts")]
+    for c in exact.columns:
+        off = (exact[c] - near[c]).abs()
+        if c in counts:
+            assert (off <= (0.05 * exact[c]).clip(lower=1)).mean() >= 0.99
+        else:
+            assert (off.fillna(0) < 1e-9).all()
+
+
+def test_custom_measures_over_each_log(spark, sf001):
+    """Counts by a caller's measure equal plain counts over the same window."""
+    from pyspark.sql import functions as F
+
+    from nightjar.functions import measures as M
+
+    found = C.custom_measure_features(spark, sf001, "snapshot", "2024-10-01", 52, "messages", [M.count_of("messages", F.lit(True))])
+    year = found.where("weeks_before_snapshot = 'last_52w'").agg(F.sum("messages")).first()[0]
+    log = spark.read.parquet(f"{sf001}/messages.parquet").where("upper(user_id) like 'USER%' and dt between date'2024-10-01' - 364 and date'2024-09-30'")
+    assert year == log.count() > 0
+    last = C.custom_measure_features(spark, sf001, "last_n", "2024-11-23", 56, "app_events", [M.count_of("events", F.lit(True))])
+    assert "events" in last.columns and last.where("events < 1").isEmpty()

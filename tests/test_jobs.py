@@ -102,3 +102,30 @@ def test_feature_table_append_history(spark, sf001, scratch_dir):
     assert per_date["2024-10-01"] == first
     assert "most_playback_content_type" in history.columns
     assert history.where((F.col("snapshot_date") == "2024-10-01") & F.col("most_playback_content_type").isNotNull()).count() == 0
+
+
+def test_empty_rerun_replaces_its_date_only(spark, sf001, scratch_dir):
+    logs = _logs(spark, sf001)
+    for day in ("2024-01-02", "2024-01-03"):
+        J.run_family(spark, logs, "first_n", [day], 28, scratch_dir)
+    nobody = J.Logs(logs.plays, logs.app_events, logs.messages, logs.subscriptions.limit(0))
+    summary = J.run_family(spark, nobody, "first_n", ["2024-01-02"], 28, scratch_dir)
+    assert [r.rows_written for r in summary.collect()] == [0, 0]
+    stored = read_features(spark, os.path.join(scratch_dir, "features__engagement_first_n_days"), "signup_date")
+    assert {r.signup_date.isoformat() for r in stored.select("signup_date").distinct().collect()} == {"2024-01-03"}
+
+
+def test_equal_destinations_are_rejected(spark, sf001, scratch_dir):
+    with pytest.raises(J.JobArgumentError):
+        J.feature_job(spark, _logs(spark, sf001), "first_n", "2024-01-02", 28, scratch_dir, "same", "same")
+    assert os.listdir(scratch_dir) == []
+
+
+def test_default_location_resumes(spark, sf0001, monkeypatch):
+    days = {"first_day": "2024-01-01", "horizon_days": 28, "chunk_days": 2}
+    C.feature_backfill_job(spark, sf0001, last_day="2024-01-04", **days)
+    built = []
+    plain = J.build_tables
+    monkeypatch.setattr(J, "build_tables", lambda logs, family, dates, h: built.extend(dates) or plain(logs, family, dates, h))
+    C.feature_backfill_job(spark, sf0001, last_day="2024-01-06", **days)
+    assert [d.isoformat() for d in built] == ["2024-01-05", "2024-01-06"]

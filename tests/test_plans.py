@@ -40,16 +40,19 @@ def test_small_cohort_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_large_cohort_is_not_broadcast(spark, sf0001):
+def test_large_cohort_is_not_broadcast(spark, sf001):
     spark.conf.set("nightjar.broadcast.maxRows", "1")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only a hint could broadcast now
     try:
-        text = plan_text(C.first_n_daily_engagement(spark, sf0001))
+        text = plan_text(C.first_n_daily_engagement(spark, sf001))
     finally:
         spark.conf.unset("nightjar.broadcast.maxRows")
-    assert "BroadcastExchange" not in text.split("AdaptiveSparkPlan")[0] or "SortMergeJoin" in text
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
 
 
-def test_building_a_wide_table_runs_no_pivot_discovery(spark, sf0001):
+def test_wide_table_has_its_fixed_columns(spark, sf0001):
     df = C.last_n_engagement_table(spark, sf0001)
     assert len(df.columns) == 1402
 
