@@ -11,14 +11,19 @@ documentation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightjar.functions.buckets import date_range
+from nightjar.functions.buckets import as_dates, date_range
+from nightjar.operators import attribution
 from nightjar.operators import features as FX
 from nightjar.operators import habits as H
+from nightjar.operators import retention as RT
 from nightjar.operators import rollups as R
 from nightjar.operators.cohorts import dedupe_subscriptions, matured_cohorts as _matured
+from nightjar.operators.drift import feature_drift
 from nightjar.plans import tables as TB
 from nightjar.sources.logs import APP_EVENTS, MESSAGES, PLAYS, SUBSCRIPTIONS, read_logs
+from nightjar.sources.store import staged
 
 TRAILING_DATE = "2024-10-01"
 SIGNUP_DATE = "2024-01-02"
@@ -302,6 +307,34 @@ def input_quality_report(spark, tables_dir):
     return report(*read_logs(spark, tables_dir, PLAYS, SUBSCRIPTIONS, APP_EVENTS, MESSAGES))
 
 
+# Retention, activation, attribution and drift.
+
+
+def signup_retention(spark, tables_dir, as_of="2024-12-31"):
+    """Weekly retention of every monthly signup cohort, over the weeks that ended by ``as_of``."""
+    return RT.signup_retention(_plays(spark, tables_dir), _subs(spark, tables_dir), as_of)
+
+
+def onboarding_activation(spark, tables_dir, measures=None, horizon_days=7):
+    """First-week features of every signup; ``measures`` are lists over plays, app events and messages."""
+    over_plays, over_events, over_messages = measures or RT.first_week_measures()
+    logs = [(_plays(spark, tables_dir), "dt", over_plays), (_app(spark, tables_dir), "client_dt", over_events),
+            (_msgs(spark, tables_dir), "dt", over_messages)]
+    return RT.activation_features(_subs(spark, tables_dir), [log for log in logs if log[2]], horizon_days)
+
+
+def campaign_playback_attribution(spark, tables_dir):
+    """Playback credited to the campaign whose message its user opened last in the day before."""
+    return attribution.campaign_playback_attribution(_msgs(spark, tables_dir), _plays(spark, tables_dir))
+
+
+def feature_drift_report(spark, tables_dir, baseline_date="2024-11-01", current_date=SNAPSHOT_DATE):
+    """Every snapshot engagement feature compared between two snapshot dates."""
+    baseline, current = (snapshot_engagement_table(spark, tables_dir, day) for day in (baseline_date, current_date))
+    features = [c for c in baseline.columns if c not in TB.SNAPSHOT_KEYS]
+    return feature_drift(staged(baseline, "drift-baseline"), staged(current, "drift-current"), features)
+
+
 # Jobs that write history tables. Outputs go under ``warehouse``, by default a
 # folder of the job and its logs in the cluster's shared checkpoint folder.
 
@@ -416,6 +449,29 @@ def feature_table_append(spark, tables_dir, first_date=TRAILING_DATE, second_dat
     return read_features(spark, path, "snapshot_date")
 
 
+def named_feature_tables(spark, tables_dir, end_dates=("2024-11-21", "2024-11-22", PAID_END_DATE), horizon_days=56,
+                         engagement_table="ds_staging.features__engagement_last_n_days",
+                         events_table="ds_staging.features__events_last_n_days", warehouse=None):
+    """Backfill churn features into two catalog tables, rerun the last date, and total them from the tables by name.
+
+    Users missing from one table for a date have NULL in its column.
+    """
+    from nightjar.sources.store import write_named_features
+
+    root = _warehouse(spark, tables_dir, warehouse, "named_feature_tables")
+    plays, app, subs = _plays(spark, tables_dir), _app(spark, tables_dir), _subs(spark, tables_dir)
+    day_columns = [f"day{k}" for k in range(horizon_days + 1)]
+    totals = []
+    for name, log, build, measure in ((engagement_table, plays, TB.last_n_engagement_table, "playback_minutes"),
+                                      (events_table, app, TB.last_n_events_table, "app_starts")):
+        for dates in (list(end_dates), [end_dates[-1]]):
+            write_named_features(build(log, subs, dates, horizon_days), name, "paid_subscription_end_date", dates, f"{root}/{name}")
+        stored = spark.table(name).where(F.col("paid_subscription_end_date").isin(*as_dates(list(end_dates))))
+        total = sum((F.col(f"{day}_{measure}") for day in day_columns[1:]), F.col(f"{day_columns[0]}_{measure}"))
+        totals.append(stored.select(*TB.LAST_N_KEYS, total.alias(measure)))
+    return totals[0].join(totals[1], TB.LAST_N_KEYS, "full")
+
+
 # Streaming jobs, run as a catch-up over everything present, then read back.
 
 

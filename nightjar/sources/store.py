@@ -54,6 +54,26 @@ def write_features(df: DataFrame, path: str, anchor_col: str, mode: str = REPLAC
             none.write.mode("overwrite").parquet(os.path.join(path, f"{anchor_col}={day.isoformat()}"))
 
 
+def write_named_features(df: DataFrame, name: str, anchor_col: str, dates, location: str) -> None:
+    """Replace ``dates`` in the catalog table ``name`` (``schema.table``) by the rows of ``df``.
+
+    Schema and table are created where they are missing: a Parquet table
+    partitioned by ``anchor_col`` over the files at ``location``, with the dates
+    that already lie there. An existing table keeps its own location. Dates are
+    replaced as by ``write_features`` and then made known to the catalog.
+    """
+    spark, schema = df.sparkSession, name.rpartition(".")[0]
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{anchor_col}`) LOCATION '{location}'")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    write_features(df, described.first()["data_type"], anchor_col, dates=dates)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 #: Conditions under which a folder simply has no data yet; other read errors are raised.
 NO_DATA = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -114,6 +134,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "nightjar", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, for steps that read it several times."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def job_dir(spark: SparkSession, label: str, source: str) -> str:
     """The folder of a job over one source, the same for each call, so that reruns replace and resume."""
     return os.path.join(shared_dir(spark), "nightjar", f"{label}-{zlib.crc32(source.rstrip('/').encode()):08x}")
