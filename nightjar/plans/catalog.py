@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.functions.buckets import as_dates, date_range
+from nightjar.functions.buckets import as_date, as_dates, date_range
 from nightjar.operators import attribution
 from nightjar.operators import features as FX
 from nightjar.operators import habits as H
@@ -335,6 +335,19 @@ def feature_drift_report(spark, tables_dir, baseline_date="2024-11-01", current_
     return feature_drift(staged(baseline, "drift-baseline"), staged(current, "drift-current"), features)
 
 
+def lapse_risk_scores(spark, tables_dir, learn_date="2024-11-01", score_date=SNAPSHOT_DATE):
+    """Risk of each user at ``score_date`` not to play for 28 days, learned from the users of ``learn_date``.
+
+    Plays from ``score_date`` on have no influence, so ``learn_date`` must lie at least 28 days earlier.
+    """
+    from nightjar.operators import lapse
+
+    if (as_date(score_date) - as_date(learn_date)).days < 28:
+        raise ValueError("outcomes of learn_date must be complete before score_date")
+    learn, score = (staged(snapshot_engagement_table(spark, tables_dir, day), "lapse-features") for day in (learn_date, score_date))
+    return lapse.lapse_risk_scores(learn, _plays(spark, tables_dir), score)
+
+
 # Jobs that write history tables. Outputs go under ``warehouse``, by default a
 # folder of the job and its logs in the cluster's shared checkpoint folder.
 
