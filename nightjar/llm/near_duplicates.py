@@ -158,7 +158,9 @@ def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame, perc
     by_group = rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("names"))
     open_ = by_group.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("names").alias("names"),
-    ).where("groups > 1").dropDuplicates(["n", "names"])  # the same members met in several bands
+    ).where("groups > 1")
+    # The same members met in several bands; the smallest bucket stands for them wherever this is computed.
+    open_ = open_.groupBy("n", "names").agg(F.min(F.struct("bucket", "largest", "most")).alias("one")).select("n", "one.*")
     blocks = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS).cast("int")
     rows = rows.join(open_.select("bucket", "largest", blocks("n").alias("parts"), F.ceil((F.col("n") - F.col("most")) / BLOCK_MEMBERS).cast("int").alias("turns")), "bucket")
     own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")

@@ -79,6 +79,16 @@ def test_members_that_differ_from_the_centre_are_linked(spark):
     assert {frozenset((bytes(r["a"]), bytes(r["b"]))) for r in links} == {frozenset((b"a", b"b"))}
 
 
+def test_members_that_meet_in_several_buckets_are_linked(spark):
+    """The same members share many buckets; whichever stands for them, all of them must meet there."""
+    shared = list(range(100))
+    sets = spark.createDataFrame([(b"\0", [-1, -2]), (b"a", shared), (b"b", [*shared, 500])], "key binary, shingles array<long>")
+    members = spark.createDataFrame([(n * 7919, k, b"\0") for n in range(40) for k in (b"\0", b"a", b"b")], "bucket long, key binary, centre binary")
+    none = spark.createDataFrame([], "key binary, root binary")
+    links = near_duplicates.remaining_links(members.repartition(5), sets, none, 75).collect()
+    assert {frozenset((bytes(r["a"]), bytes(r["b"]))) for r in links} == {frozenset((b"a", b"b"))}
+
+
 def test_fingerprints_follow_order():
     rng = random.Random(3)
     words = prose(rng, 400, [f"{n}{i}" for n in NAMES for i in range(20)]).split()
