@@ -9,6 +9,9 @@ nested lengths must add up to the decoded bytes and the leading version and
 first members must be those of a key. Three-part signed tokens must have a
 header that decodes to JSON naming an algorithm. Random text of the right
 alphabet passes the patterns but not these tests.
+
+A private key in base64 ends where its own lengths say, whatever follows it.
+Its lines may be parted by real line breaks or, as in JSON, by escaped ones.
 """
 
 from __future__ import annotations
@@ -28,8 +31,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 
-#: Base64 over one or more lines, and hexadecimal digits, long enough for the shortest private keys.
-BASE64_KEY = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+#: How private keys begin in base64: a DER sequence, or the name of OpenSSH's format.
+BASE64_KEY = re.compile(r"M(?=[A-P][A-Za-z0-9+/]{10})|b3BlbnNzaC1rZXktdjEA")
+#: The next stretch of base64, after line breaks and indents if there are any; backslashes may escape breaks and slashes.
+BASE64_LINE = re.compile(r"(?:(?:[\r\n]|\\+(?:[nr]|(?=/)))[ \t]*)*([A-Za-z0-9+/]+)")
+#: Hexadecimal digits, long enough for the shortest private keys.
 HEX_KEY = re.compile(r"(?:[0-9a-fA-F]{2}){48,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
 
@@ -85,6 +91,37 @@ def decoded_base64(text: str) -> bytes:
         return b""
 
 
+def base64_bytes(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """The first ``size`` bytes of the base64 lines from ``start``, fewer if they end before, and the position behind them."""
+    lines, end, missing = [], start, (4 * size + 2) // 3
+    while missing and (line := BASE64_LINE.match(text, end)):
+        lines.append(line[1][:missing])
+        end = line.start(1) + len(lines[-1])
+        missing -= len(lines[-1])
+    found = "".join(lines)
+    return decoded_base64(found[: len(found) - (len(found) % 4 == 1)]), end  # one character alone holds no byte
+
+
+def private_key_end(text: str, start: int) -> int | None:
+    """Where the private key in base64 that begins at ``start`` ends, by the lengths it states; None if there is none."""
+    head, _ = base64_bytes(text, start, len(OPENSSH_KEY))
+    if head == OPENSSH_KEY:
+        size = len(head)
+        for skipped in (0, 0, 0, 4, 0):  # cipher, key derivation and its options, the number of keys, public and private part
+            size += skipped + 4
+            size += int.from_bytes(base64_bytes(text, start, size)[0][size - 4 :], "big")
+    else:
+        n = head[1] & 0x7F if head[1] >= 0x80 else 0
+        size = 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])
+        if n > 4 or head[2 + n : 4 + n] != bytes([INTEGER, 1]):
+            return None
+    data, end = base64_bytes(text, start, size)
+    if not is_private_key(data):
+        return None
+    padding = "=" * (-size % 3)
+    return end + len(padding) if text.startswith(padding, end) else end
+
+
 def is_signed_token(text: str) -> bool:
     try:
         header = json.loads(decoded_base64(text.partition(".")[0]))
@@ -105,9 +142,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
                 yield m.start(), 1, m.end()
         for m in HEX.finditer(text):
             yield m.start(), 2, m.end()
+        done = 0
         for m in BASE64_KEY.finditer(text):
-            if is_private_key(decoded_base64(m[0])):
-                yield m.start(), 3, m.end()
+            if m.start() >= done and (end := private_key_end(text, m.start())):
+                yield m.start(), 3, end
+                done = end
         for m in HEX_KEY.finditer(text):
             if is_private_key(bytes.fromhex(m[0])):
                 yield m.start(), 3, m.end()

@@ -134,6 +134,30 @@ def test_secrets_are_confirmed_by_structure(documents):
     assert clean[0] == "[removed]" and clean[4] == "[removed]' é [removed]" and clean[1] == noise and clean[6] is None
 
 
+def test_private_keys_end_where_their_lengths_say():
+    # All keys here are made up for the test: right structure, random content.
+    rng = random.Random(8)
+    string = lambda x: len(x).to_bytes(4, "big") + x
+    for extra in range(3):  # with each length of padding
+        rsa = der(0x30, b"".join(der(2, n) for n in [b"\0", *(rng.randbytes(40) for _ in range(7)), rng.randbytes(40 + extra)]))
+        openssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(rng.randbytes(51)) + string(rng.randbytes(136 + extra))
+        for key in (rsa, openssh):
+            encoded = base64.b64encode(key).decode()
+            lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+            pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+            stripped = "\n".join(lines).rstrip("=")
+            for text, secret in [
+                (json.dumps({"type": "service_account", "private_key": pem}), "\\n".join(lines)),
+                (json.dumps(json.dumps({"private_key": pem.replace("\n", "\r\n")})), "\\\\r\\\\n".join(lines)),
+                (f"{stripped}\nNext line of the text", stripped),
+                (f"first:\n{stripped}\n{stripped}\nlast", None),
+                ("key: |\n  " + "\n  ".join(lines) + "\nname: x", "\n  ".join(lines)),
+            ]:
+                found = [text[a:b] for a, kind, b in secret_scan.find_secrets(text) if secret_scan.KINDS[kind] == "private_key"]
+                assert found == ([secret] if secret else [stripped] * 2)
+    assert secret_scan.find_secrets("MIIEpAIBAAKCA MIIEpAIBAAKCAQEA\nMANAGEMENTOFFICE") == []
+
+
 def test_quality_model_on_held_out_texts(spark, documents):
     rng = random.Random(6)
     texts = [" ".join(w + "$$" for w in prose(rng, 50).split()) if i % 3 == 0 else prose(rng, 50) + "." for i in range(400)]
