@@ -192,14 +192,8 @@ def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame, perc
     return as_member.unionByName(as_asking).join(sets, "key").groupBy("bucket", "part", "turn").applyInArrow(find, "a binary, b binary").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``documents``.
-
-    ``component_id`` is the smallest ``doc_id`` of the group and ``kept`` marks
-    the row that has it. Null, empty and blank texts have no shingles and are
-    groups of their own. Rows that repeat a ``doc_id`` with the same text are
-    kept together.
-    """
+def linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``signed``, and ``key``, smallest ``doc_id`` and ``root`` of each set; linked sets have equal roots."""
     rows = staged(signed(documents), "signatures")
     nodes = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     spread = rows.where("key is not null").groupBy("key").agg(F.first("buckets").alias("buckets")).select("key", F.explode("buckets").alias("bucket"))
@@ -214,15 +208,47 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     later = components(ends.where("a != b"))
     joined = nodes.join(groups, "key", "left").select("key", "doc_id", F.coalesce("root", "key").alias("root"))
     named = joined.join(later.select(F.col("key").alias("root"), F.col("root").alias("_to")), "root", "left").withColumn("root", F.coalesce("_to", "root"))
-    named = staged(named.select("key", "doc_id", "root"), "groups")
+    return rows, staged(named.select("key", "doc_id", "root"), "groups")
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``documents``.
+
+    ``component_id`` is the smallest ``doc_id`` of the group and ``kept`` marks
+    the row that has it. Null, empty and blank texts have no shingles and are
+    groups of their own. Rows that repeat a ``doc_id`` with the same text are
+    kept together.
+    """
+    rows, named = linked_sets(documents, percent)
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "root").select("key", "component_id")
     result = rows.join(named, "key", "left").withColumn("component_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
     return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def set_keys(texts: pa.Array) -> pa.Array:
+    return pa.array([set_key(shingle_set(t.as_py())) for t in texts], pa.binary())
+
+
 def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, the one with the smallest ``doc_id``."""
-    groups = staged(near_duplicate_groups(documents, percent), "near-duplicates")
-    gone = broadcast_if_small(groups.where("not kept").select(F.col("doc_id").alias("_gone")))
-    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """``documents`` with one row of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Rows without shingles stay, but only one of exact repeats. An id that is
+    null or stands in several rows doesn't tell which row is meant, so the
+    texts of such rows are looked at again.
+    """
+    rows, named = linked_sets(documents, percent)
+    first = named.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    stay = staged(first.select(F.col("first.doc_id").alias("_id"), F.col("first.key").alias("_key")), "near-duplicates")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    by_id = rows.join(stay, same & (F.col("key") == F.col("_key")), "left").groupBy("doc_id").agg(
+        F.max(F.col("key").isNotNull() & F.col("_key").isNull()).alias("goes"), (F.col("doc_id").isNull() | (F.count(F.lit(1)) > 1)).alias("unclear"),
+    )
+    listed = staged(by_id.where("goes or unclear").withColumnRenamed("doc_id", "_id"), "near-duplicates")
+    settled = documents.join(broadcast_if_small(listed.select("_id")), same, "left_anti")
+    unclear = listed.where("unclear").select("_id")
+    if unclear.isEmpty():
+        return settled
+    again = documents.join(broadcast_if_small(unclear), same, "left_semi").withColumn("_set", F.arrow_udf(set_keys, "binary")("text"))
+    with_set = again.where("_set is not null").join(stay, same & (F.col("_set") == F.col("_key")), "left_semi").dropDuplicates(["_set"])
+    return settled.unionByName(with_set.drop("_set")).unionByName(again.where("_set is null").drop("_set").distinct())

@@ -89,6 +89,14 @@ def test_members_that_meet_in_several_buckets_are_linked(spark):
     assert {frozenset((bytes(r["a"]), bytes(r["b"]))) for r in links} == {frozenset((b"a", b"b"))}
 
 
+def test_rows_with_null_or_repeated_ids_are_dropped_one_by_one(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 40) for _ in range(5))
+    rows = [(1, a), (None, a), (None, b), (None, b), (None, c), (2, a), (2, d), (3, e), (3, e), (4, ""), (4, ""), (None, None), (5, e)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, a), (None, b), (None, c), (2, d), (3, e), (4, ""), (None, None)]))
+
+
 def test_fingerprints_follow_order():
     rng = random.Random(3)
     words = prose(rng, 400, [f"{n}{i}" for n in NAMES for i in range(20)]).split()
