@@ -23,9 +23,13 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores as poor."""
+    """Drop documents that the quality classifier scores as poor.
+
+    It learns from all labelled documents of the folder: those that earlier
+    steps left over have few poor examples, or none.
+    """
     labels = learning_labels(table(spark, sf_dir, "labels")).withColumnRenamed("quality", "label")
-    model = quality_model.fit_quality_model(docs, labels, MAX_LABELLED)
+    model = quality_model.fit_quality_model(table(spark, sf_dir, "documents"), labels, MAX_LABELLED)
     return quality_model.with_quality_score(docs, model).where(F.col("quality_score") >= quality_model.MIN_GOOD).select(docs.columns)
 
 

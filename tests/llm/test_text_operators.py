@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nightjar.llm import near_duplicates, order_minhash, quality_model, quality_rules, secret_scan, toxicity
 
 NAMES = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ana", "elo", "iru", "ota", "usi")]
@@ -177,6 +178,16 @@ def test_quality_model_on_held_out_texts(spark, documents):
     assert quality_model.fit_trees(np.zeros((0, len(quality_model.STATISTICS))), np.zeros(0, int)).scores(np.zeros((1, 11))).tolist() == [0.5]
 
 
+def test_pipeline_classifier_learns_from_documents_already_dropped(spark, documents, tmp_path):
+    rng = random.Random(10)
+    texts = [" ".join(w + "$$" for w in prose(rng, 50).split()) if i % 3 == 0 else prose(rng, 50) + "." for i in range(300)]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(297)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    left_over = documents(texts).where("doc_id % 3 != 0 or doc_id = 297")  # one poor document, without a label
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_by_model(spark, left_over, str(tmp_path)).collect()}
+    assert 297 not in kept and len(kept) > 190
+
+
 def test_swapped_terms_free_groups_from_blame():
     """Insults stand next to one group's name in most labelled texts; the name alone must not count."""
     rng = random.Random(7)
