@@ -102,13 +102,12 @@ def ngram_weights(documents: DataFrame, trusted_ids: DataFrame, buckets: int = B
                   pseudo_count: float = PSEUDO_COUNT) -> DataFrame:
     """One row: ``weights``, the log ratio of trusted to corpus frequency of each bucket.
 
-    ``trusted_ids`` has the ``doc_id`` of trusted documents, of bounded number,
-    since it is broadcast. Without trusted documents, or in an empty corpus,
-    every weight is zero.
+    ``trusted_ids`` has the ``doc_id`` of trusted documents, however many.
+    Without trusted documents, or in an empty corpus, every weight is zero.
     """
     trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
     grams = (
-        documents.select("doc_id", "text").join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
+        documents.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
         .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(F.flatten(ngrams(F.col("text"), buckets, F.array))).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("is_trusted").alias("trusted"))

@@ -25,7 +25,7 @@ from nightjar.llm import (
 )
 from nightjar.sources.store import new_run_dir
 
-#: Labelled documents that a model or a trusted set is fitted on, at most.
+#: Labelled documents that a model is fitted on, at most.
 MAX_LABELLED = 20_000
 
 
@@ -42,10 +42,9 @@ def is_held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def trusted_documents(labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
-    """Ids of at most ``most`` documents labelled as good, drawn by the hash of their id."""
-    good = learning_labels(labels).where("quality = 1").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good, as far as labels are open to learning."""
+    return learning_labels(labels).where("quality = 1").select("doc_id").distinct()
 
 
 def quality_rule_decisions(spark: SparkSession, folder: str) -> DataFrame:

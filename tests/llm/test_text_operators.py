@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from nightjar.llm import near_duplicates, order_minhash, quality_model, quality_rules, secret_scan, toxicity
+from nightjar.llm import near_duplicates, order_minhash, quality_model, quality_rules, queries, secret_scan, toxicity
 
 NAMES = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ana", "elo", "iru", "ota", "usi")]
 ODD = [None, "", " \n ", "one", "ends \x0b\x0c blank ", "x" * 300_000]
@@ -178,6 +178,11 @@ def test_quality_model_on_held_out_texts(spark, documents):
     assert quality_model.fit_trees(np.zeros((0, len(quality_model.STATISTICS))), np.zeros(0, int)).scores(np.zeros((1, 11))).tolist() == [0.5]
 
 
+def test_all_good_labels_are_trusted(spark):
+    labels = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert queries.trusted_documents(labels).count() == queries.learning_labels(labels).count() > 30_000
+
+
 def test_pipeline_classifier_learns_from_documents_already_dropped(spark, documents, tmp_path):
     rng = random.Random(10)
     texts = [" ".join(w + "$$" for w in prose(rng, 50).split()) if i % 3 == 0 else prose(rng, 50) + "." for i in range(300)]
