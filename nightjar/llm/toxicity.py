@@ -32,7 +32,7 @@ LASSO, RIDGE, SWAP_PENALTY, STEPS = 0.002, 1e-4, 10.0, 600
 OFTEN = 50
 TOXIC = 0.7
 
-#: Terms that name people, by kind; a term may be swapped for any other of its kind.
+#: Terms that name people in English, German, French and Spanish, by kind; a term may be swapped for any other of its kind.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
@@ -41,6 +41,31 @@ IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("female", "male"),
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("blind", "deaf", "disabled", "autistic"), ("old", "young"),
+    # German
+    ("christ", "muslim", "jude", "hindu", "buddhist", "atheist"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische"),
+    ("schwarze", "weiße", "asiatische", "afrikanische", "europäische"),
+    ("schwul", "lesbisch", "heterosexuell", "bisexuell", "transgeschlechtlich"), ("schwule", "lesben", "heterosexuelle", "bisexuelle"),
+    ("frauen", "männer"), ("frau", "mann"), ("weiblich", "männlich"),
+    ("einwanderer", "flüchtlinge", "ausländer", "bürger"),
+    ("blind", "taub", "gehörlos", "behindert", "autistisch"), ("alt", "jung"), ("alte", "junge"),
+    # French
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noir", "blanc", "asiatique", "africain", "européen"), ("noirs", "blancs", "asiatiques", "africains", "européens"),
+    ("gay", "lesbienne", "hétérosexuel", "bisexuel", "transgenre"),
+    ("femmes", "hommes"), ("femme", "homme"), ("féminin", "masculin"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens"),
+    ("aveugle", "sourd", "handicapé", "autiste"), ("vieux", "jeune"),
+    # Spanish
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("negro", "blanco", "asiático", "latino", "africano", "europeo"), ("negros", "blancos", "asiáticos", "latinos", "africanos", "europeos"),
+    ("gay", "lesbiana", "heterosexual", "bisexual", "transgénero"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("femenino", "masculino"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos"),
+    ("ciego", "sordo", "discapacitado", "autista"), ("viejo", "joven"),
 )
 
 

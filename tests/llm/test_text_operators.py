@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -193,7 +194,8 @@ def test_pipeline_classifier_learns_from_documents_already_dropped(spark, docume
     assert 297 not in kept and len(kept) > 190
 
 
-def test_swapped_terms_free_groups_from_blame():
+@pytest.mark.parametrize("term", ["muslim", "muslime", "musulmans", "musulmanes"])
+def test_swapped_terms_free_groups_from_blame(term):
     """Insults stand next to one group's name in most labelled texts; the name alone must not count."""
     rng = random.Random(7)
     rows, labels = [], []
@@ -203,11 +205,11 @@ def test_swapped_terms_free_groups_from_blame():
         if toxic and rng.random() < 0.8:
             words["insult"] = 0.5
         if rng.random() < (0.9 if toxic else 0.1):
-            words["muslim"] = 0.5
+            words[term] = 0.5
         rows.append(words)
         labels.append(toxic)
     plain = toxicity.fit_weights(rows, np.array(labels), swap_penalty=0.0).scorer()
     fair = toxicity.fit_weights(rows, np.array(labels)).scorer()
-    assert plain("muslim") > 0.7 > 0.6 > fair("muslim")
+    assert plain(term) > 0.7 > 0.6 > fair(term)
     assert fair("insult") > 0.7
     assert 0 <= fair(None) <= 1 and toxicity.fit_weights([], np.zeros(0)).scorer()("x") == 0.5
