@@ -2,9 +2,10 @@
 
 Subword models never join text across certain white space, so a text is the
 sequence of its words as far as encoding goes. ``TextEncoder`` cuts a batch of
-texts at such places, encodes each distinct word once, keeps words it has seen,
-and puts ids together with array operations. The ids are those of encoding
-each whole text. Where a tokenizer's file doesn't promise such places, texts
+texts at such places, encodes each distinct word once, keeps short words it has
+seen, and puts ids together with array operations. The ids are those of
+encoding each whole text. What it keeps has a bound in words and characters, so
+text without such places, as in scripts without spaces, takes no lasting memory. Where a tokenizer's file doesn't promise such places, texts
 are encoded whole.
 """
 
@@ -21,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text handled at once, and distinct words a process remembers.
-BATCH_BYTES = 8 << 20
-MAX_KNOWN = 700_000
+#: Text handled at once, the number of distinct words a process remembers, and their greatest length in characters.
+BATCH_BYTES = 2 << 20
+MAX_KNOWN = 250_000
+MAX_KNOWN_LENGTH = 32
 
 _SPACE, _NEWLINE, _LATIN_LEAD = 0x20, 0x0A, 0xC3
 #: Marks that always start a token of their own after a letter.
@@ -106,20 +108,24 @@ class TextEncoder:
         return numbers, found, per_text
 
     def learn(self, words: list[str]) -> np.ndarray:
-        """Places of ``words`` in the tables of ids, encoding the new ones."""
+        """Places of ``words`` in the tables of ids, encoding the new ones; valid until the next call."""
         if len(self.known) > MAX_KNOWN:
             self.forget()
+        kept = len(self.known)
+        self.starts, self.lengths = self.starts[:kept], self.lengths[:kept]
+        self.ids = self.ids[: int(self.starts[-1] + self.lengths[-1]) if kept else 0]
         places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(places < 0)
-        new = list(dict.fromkeys(words[i] for i in missing))
+        new = sorted(dict.fromkeys(words[i] for i in missing), key=lambda w: len(w) > MAX_KNOWN_LENGTH)
         if new:
             ids = self.encode_words(new)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.ids, self.lengths = np.concatenate([self.ids, flat]), np.concatenate([self.lengths, lengths])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            places[missing] = [self.known[words[i]] for i in missing]
+            at = dict(zip(new, range(kept, kept + len(new))))
+            places[missing] = [at[words[i]] for i in missing]
+            self.known.update((w, i) for w, i in at.items() if len(w) <= MAX_KNOWN_LENGTH)
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

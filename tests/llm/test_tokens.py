@@ -101,3 +101,14 @@ def test_ranks_of_every_width():
     ids = np.repeat(np.arange(70_000, dtype=np.uint32), 2)[::-1]
     back, counts = token_files.unpack_ids(token_files.pack_ids(ids, np.array([len(ids)])))
     assert (back == ids).all() and counts.tolist() == [len(ids)]
+
+
+def test_long_words_are_not_remembered(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), "rb") as file:
+        encoder = load_encoder(file.read(), ".json")
+    encoder.forget()
+    texts = ["an unbroken " + "xyz" * 30_000, "нет пробелов латиницей " * 50, "short words"] * 2
+    for text in texts:  # one call each: places of long words end with the call
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole_text_ids(os.path.join(tokenizer_dir, "word_bpe_49k.json"), [text])[0]
+    assert set(encoder.known) == {"an", " unbroken", "short", " words"} and len(encoder.ids) < 100_000
