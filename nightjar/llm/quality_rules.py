@@ -18,9 +18,9 @@ size. An n-gram seen a few times in the corpus and never in trusted text is
 therefore hardly any evidence, and rare names or small languages are not
 punished for being rare.
 
-All of it is built-in Spark SQL functions. Two passes read the corpus: one
-counts n-grams (combined before the shuffle, at most ``buckets`` rows from each
-task), one scores. The table of ``buckets`` weights reaches the second pass as
+All of it is built-in Spark SQL functions. Counting n-grams combines them before
+the shuffle, at most ``buckets`` rows from each task; of the texts, only trusted
+ones move. A second pass scores. The table of ``buckets`` weights reaches the second pass as
 a scalar subquery; its size is a parameter and doesn't grow with the corpus.
 """
 
@@ -42,6 +42,8 @@ MAX_REPEATED_PERCENT = 50
 BUCKETS = 16384
 PSEUDO_COUNT = 20.0
 MIN_LOG_RATIO = -0.3
+#: Size of the bitmap of trusted ids: one megabyte.
+FILTER_BITS = 1 << 23
 
 
 def let(value: Column, body) -> Column:
@@ -98,6 +100,37 @@ def ngrams(text: Column, buckets: int, made) -> Column:
     return let(tokens, lambda t: F.transform(t, lambda x, i: made(bucket(x), bucket(x, F.get(t, i + 1)))))
 
 
+def hashed_ids(ids: DataFrame, bits: int) -> DataFrame:
+    """One row: a bitmap with a bit set for the hash of each value of ``id``, as an array of longs."""
+    number, bit = bit_of(F.col("id"), bits)
+    words = ids.groupBy(number.alias("number")).agg(F.bit_or(bit).alias("word"))
+    every = ids.sparkSession.range(bits // 64).select(F.col("id").cast("int").alias("number")).join(words, "number", "left")
+    return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("number", F.coalesce("word", F.lit(0)).alias("word")))), lambda w: w["word"]).alias("words"))
+
+
+def bit_of(value: Column, bits: int) -> tuple[Column, Column]:
+    """Where a value's bit lies: the number of the long, and the long with that bit alone."""
+    position = F.pmod(F.xxhash64(value), F.lit(bits))
+    return F.floor(position / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+
+
+def marked_texts(documents: DataFrame, trusted_ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """``text`` and ``is_trusted`` (0 or 1) of every document.
+
+    A bitmap of hashed ids, of a fixed size, tells most documents apart where
+    they are read. Only texts whose id may be trusted move, to be joined to the
+    ids themselves; there are too many ids to send to every task.
+    """
+    trusted = trusted_ids.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("id")).where("id is not null").distinct()
+    number, bit = bit_of(F.col("doc_id"), bits)
+    may_be_trusted = F.col("doc_id").isNotNull() & (F.get(hashed_ids(trusted, bits).scalar(), number).bitwiseAND(bit) != 0)
+    texts = documents.select("doc_id", "text")
+    asked = texts.where(may_be_trusted).join(trusted.hint("merge"), F.col("doc_id") == F.col("id"), "left")
+    return texts.where(~may_be_trusted).select("text", F.lit(0).cast("long").alias("is_trusted")).unionByName(
+        asked.select("text", F.col("id").isNotNull().cast("long").alias("is_trusted"))
+    )
+
+
 def ngram_weights(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS,
                   pseudo_count: float = PSEUDO_COUNT) -> DataFrame:
     """One row: ``weights``, the log ratio of trusted to corpus frequency of each bucket.
@@ -105,11 +138,7 @@ def ngram_weights(documents: DataFrame, trusted_ids: DataFrame, buckets: int = B
     ``trusted_ids`` has the ``doc_id`` of trusted documents, however many.
     Without trusted documents, or in an empty corpus, every weight is zero.
     """
-    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    grams = (
-        documents.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-        .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(F.flatten(ngrams(F.col("text"), buckets, F.array))).alias("bucket"))
-    )
+    grams = marked_texts(documents, trusted_ids).select("is_trusted", F.explode(F.flatten(ngrams(F.col("text"), buckets, F.array))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("is_trusted").alias("trusted"))
     every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     gathered = every.join(counts, "bucket", "left").agg(
@@ -125,7 +154,7 @@ def ngram_weights(documents: DataFrame, trusted_ids: DataFrame, buckets: int = B
 
 def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS,
                         pseudo_count: float = PSEUDO_COUNT, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """All rows and columns of ``documents`` plus one struct column, ``rules``.
+    """All rows and columns of ``documents`` plus one struct column, ``rules``; an input column of that name is replaced.
 
     Its fields: ``n_words``, the counts of ``text_shape``, ``n_repeat_words``,
     ``base_failed``, ``log_ratio`` (mean over n-grams; 0 for a text without
@@ -133,7 +162,8 @@ def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, buckets: i
     reject them. Equal texts always get equal results.
     """
     weights = ngram_weights(documents, trusted_ids, buckets, pseudo_count)
-    text = F.col("text")
+    documents = documents.drop("rules")
+    text = F.col("_row.text")
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
     counted = let(words, lambda w: F.struct(
@@ -144,10 +174,10 @@ def apply_quality_rules(documents: DataFrame, trusted_ids: DataFrame, buckets: i
         F.aggregate(x, F.lit(0.0), lambda total, w: total + w) / F.nullif(2 * F.size(x), F.lit(0)), F.lit(0.0)
     ))
     shape = text_shape(text)
-    scored = documents.withColumn("_weights", weights.scalar()).withColumn("_counted", counted).withColumn("_log_ratio", log_ratio)
+    scored = documents.select(F.struct("*").alias("_row")).withColumn("_weights", weights.scalar()).withColumn("_counted", counted).withColumn("_log_ratio", log_ratio)
     n_words, n_repeat = F.col("_counted.n_words"), F.col("_counted.n_repeat_words")
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEATED_PERCENT * n_words)
-    return scored.select(*(F.col(f"`{c}`") for c in documents.columns), F.struct(
+    return scored.select("_row.*", F.struct(
         n_words.alias("n_words"), F.col("_counted.word_chars").alias("word_chars"), *(c.alias(name) for name, c in shape.items()), n_repeat.alias("n_repeat_words"),
         base_failed.alias("base_failed"), F.col("_log_ratio").alias("log_ratio"),
         (~base_failed & (F.col("_log_ratio") >= min_log_ratio)).alias("kept"),
