@@ -44,6 +44,8 @@ REPLACEMENT = "[removed]"
 
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
 OPENSSH_KEY = b"openssh-key-v1\0"
+#: Longer members than this are not those of a key.
+MAX_KEY_BYTES = 1 << 20
 
 
 def elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -67,10 +69,37 @@ def elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def openssh_size(read) -> int | None:
+    """Bytes that the lengths inside an OpenSSH key add up to; None where they can't be a key's.
+
+    ``read(n)`` gives the first ``n`` bytes, or fewer if there are no more.
+    """
+    size = len(OPENSSH_KEY)
+
+    def number() -> int | None:
+        nonlocal size
+        size += 4
+        data = read(size)
+        return int.from_bytes(data[-4:], "big") if len(data) == size else None
+
+    def member() -> int | None:
+        nonlocal size
+        length = number()
+        if length is not None and length <= MAX_KEY_BYTES:
+            size += length
+            return length
+
+    cipher, derivation, options, keys = member(), member(), member(), number()
+    if not cipher or not derivation or options is None or keys != 1:
+        return None
+    public, private = member(), member()
+    return size if public and private else None
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are a private key: an RSA key, an EC key, either in its common wrapping, or an OpenSSH key."""
     if data.startswith(OPENSSH_KEY):
-        return True
+        return openssh_size(lambda n: data[:n]) == len(data)
     whole = elements(data) if data[:1] == bytes([SEQUENCE]) else None
     members = elements(whole[0][1]) if whole and len(whole) == 1 else None
     if not members or len(members) < 2 or members[0][0] != INTEGER or members[0][1] not in (b"\0", b"\1"):
@@ -106,10 +135,9 @@ def private_key_end(text: str, start: int) -> int | None:
     """Where the private key in base64 that begins at ``start`` ends, by the lengths it states; None if there is none."""
     head, _ = base64_bytes(text, start, len(OPENSSH_KEY))
     if head == OPENSSH_KEY:
-        size = len(head)
-        for skipped in (0, 0, 0, 4, 0):  # cipher, key derivation and its options, the number of keys, public and private part
-            size += skipped + 4
-            size += int.from_bytes(base64_bytes(text, start, size)[0][size - 4 :], "big")
+        size = openssh_size(lambda n: base64_bytes(text, start, n)[0])
+        if size is None:
+            return None
     else:
         n = head[1] & 0x7F if head[1] >= 0x80 else 0
         size = 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])

@@ -4,6 +4,7 @@ import base64
 import json
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -36,10 +37,24 @@ def test_quality_rules_count_and_reject(spark, documents):
         covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
     assert rows[81]["n_dup_lines"] == 1 and rows[60]["n_symbols"] == 240
+    clashing = documents(good[:2]).select("*", *(F.lit(c).alias(c) for c in ("rules", "_row", "_weights", "_counted", "id")))
+    again = quality_rules.apply_quality_rules(clashing, spark.range(40).select(F.col("id").alias("doc_id")))
+    assert again.columns == [*(c for c in clashing.columns if c != "rules"), "rules"]
+    assert [(r["_weights"], r["id"], r["rules"]["n_words"]) for r in again.collect()] == [("_weights", "id", 80)] * 2
+    assert quality_rules.apply_quality_rules(documents([]), spark.range(0).select(F.col("id").alias("doc_id"))).count() == 0
     untrusted = quality_rules.apply_quality_rules(documents(good[:3]), spark.range(0).select(F.col("id").alias("doc_id")))
     assert [r["rules"]["log_ratio"] for r in untrusted.collect()] == [0.0] * 3
 
 
+def test_trusted_texts_are_marked_exactly(spark, documents):
+    """A bitmap of 64 bits lets nearly every id through; the join still marks only trusted ones."""
+    texts = [f"text {i}" for i in range(300)]
+    for bits in (64, quality_rules.FILTER_BITS):
+        marked = quality_rules.marked_texts(documents(texts), spark.range(0, 300, 3).select(F.col("id").alias("doc_id")), bits)
+        assert {(r["text"], r["is_trusted"]) for r in marked.collect()} == {(t, int(i % 3 == 0)) for i, t in enumerate(texts)}
+        assert marked.count() == 300
+
+
 def exact_groups(texts):
     sets = []
     for text in texts:
@@ -147,10 +162,10 @@ def test_secrets_are_confirmed_by_structure(documents):
 def test_private_keys_end_where_their_lengths_say():
     # All keys here are made up for the test: right structure, random content.
     rng = random.Random(8)
-    string = lambda x: len(x).to_bytes(4, "big") + x
+    member = lambda x: len(x).to_bytes(4, "big") + x
     for extra in range(3):  # with each length of padding
         rsa = der(0x30, b"".join(der(2, n) for n in [b"\0", *(rng.randbytes(40) for _ in range(7)), rng.randbytes(40 + extra)]))
-        openssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(rng.randbytes(51)) + string(rng.randbytes(136 + extra))
+        openssh = b"openssh-key-v1\0" + member(b"none") * 2 + member(b"") + b"\0\0\0\1" + member(rng.randbytes(51)) + member(rng.randbytes(136 + extra))
         for key in (rsa, openssh):
             encoded = base64.b64encode(key).decode()
             lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
@@ -166,6 +181,59 @@ def test_private_keys_end_where_their_lengths_say():
                 found = [text[a:b] for a, kind, b in secret_scan.find_secrets(text) if secret_scan.KINDS[kind] == "private_key"]
                 assert found == ([secret] if secret else [stripped] * 2)
     assert secret_scan.find_secrets("MIIEpAIBAAKCA MIIEpAIBAAKCAQEA\nMANAGEMENTOFFICE") == []
+    for after in ("", "AAAAAAAAAAAAAAAAAAAAAAAAAAAAAAAA", "AAAABG5vbmU", " and more", base64.b64encode(rng.randbytes(300)).decode()):
+        assert secret_scan.find_secrets("b3BlbnNzaC1rZXktdjEA" + after) == []  # the marker alone is no key
+
+
+def plain_pattern_spans(text):
+    """The three plain patterns read character by character: at each place, the longest match, then on behind it."""
+    names, lower = ("password", "passwd", "secret", "token", "api_key", "apikey"), text.lower()
+    value = frozenset(string.ascii_letters + string.digits + "+/_.=-")
+
+    def run(at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    def assigned(at):
+        for name in names:
+            if lower.startswith(name, at):
+                end = at + len(name)
+                end += text[end : end + 1] in ('"', "'") and text[end : end + 1] != ""
+                end = run(end, " ")
+                if text[end : end + 1] not in (":", "="):
+                    continue
+                begin = run(end + 1, " ")
+                begin += text[begin : begin + 1] in ('"', "'") and text[begin : begin + 1] != ""
+                if run(begin, value) > begin:
+                    return run(begin, value), run(begin, value) - begin >= 12
+        return at, False
+
+    def access(at):
+        end = run(at + 4, string.ascii_uppercase + string.digits) if text.startswith("AKIA", at) else at
+        return (end, end - at >= 18) if end > at + 4 else (at, False)
+
+    def hexadecimal(at):
+        end = run(at, "0123456789abcdef")
+        return end, end - at >= 16
+
+    for kind, match in enumerate((assigned, access, hexadecimal)):
+        at = 0
+        while at < len(text):
+            end, long_enough = match(at)
+            if long_enough:
+                yield at, kind, end
+            at = max(end, at + 1)
+
+
+def test_plain_patterns_on_random_texts():
+    # Made-up fragments of credentials, put together at random.
+    rng = random.Random(11)
+    parts = ["password", "PassWd", "secret", "token", "api_key", "ApiKey", '"', "'", " ", ":", "=", "  ", "AKIA", "ABCDEF123456", "Z9", "deadbeef", "0123456789abcdef", "f", "é", "\n", "-_/+.", "hello", "😀"]
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
+        assert [s for s in secret_scan.find_secrets(text) if s[1] < 3] == sorted(plain_pattern_spans(text)), text
 
 
 def test_quality_model_on_held_out_texts(spark, documents):
