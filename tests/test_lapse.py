@@ -8,7 +8,7 @@ import numpy as np
 from nightjar.operators.lapse import with_lapse
 from nightjar.plans import catalog as C
 
-from conftest import data_root
+from table_folders import data_root
 
 
 def test_ranks_and_is_calibrated(spark):

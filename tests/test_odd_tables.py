@@ -4,14 +4,12 @@ The dirty tables hold NULL ids, repeated rows, repeated keys and misspelt
 categories.
 """
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from nightjar.plans import catalog as C
 
-from conftest import data_root
+from table_folders import odd_folder
 
 CASES = [
     (C.first_n_engagement_table, ["user_id", "signup_date"], 714),
@@ -36,12 +34,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def odd():
-    path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no dirty tables next to the scale folders")
-    return path
+    return odd_folder() or pytest.skip("no dirty tables next to the scale folders")
 
 
 @pytest.mark.parametrize("query,keys,width", CASES, ids=[c[0].__name__ for c in CASES])
