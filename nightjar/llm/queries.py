@@ -22,6 +22,7 @@ from nightjar.llm import (
     token_counts,
     token_files,
     toxicity,
+    web_archives,
 )
 from nightjar.sources.store import new_run_dir
 
@@ -122,3 +123,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_found(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and which document of a group stays."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, store each payload once, and describe every record read back."""
+    target = new_run_dir(spark, "web-archives")
+    crawl = web_archives.write_crawl(table(spark, folder, "pages"), f"{target}/crawl")
+    archives = web_archives.write_deduplicated(web_archives.resolve_revisits(crawl), f"{target}/deduplicated")
+    return web_archives.read_archives(archives, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
