@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightjar.sources.store import staged
+
 SIDES = ("baseline", "current")
 #: Ranges of values that each feature is cut into, so that its values are sorted in several tasks.
 RANGES = 64
@@ -34,6 +36,7 @@ def feature_drift(baseline: DataFrame, current: DataFrame, features: list[str])
         *(F.sum(s).alias(f"{s}_rows") for s in SIDES), *(F.count_if(value.isNotNull() & (F.col(s) == 1)).alias(f"{s}_values") for s in SIDES),
         *map(mean, SIDES), F.percentile_approx(F.round(value, 12), [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"),
     )
+    totals = staged(totals, "drift-totals")  # cuts are approximate: all steps must see the same ones
     counted = rows.where("value is not null").groupBy("feature", F.round(value, 12).alias("value")).agg(*(F.sum(s).alias(s) for s in SIDES))
     bounds = F.broadcast(totals.select("feature", "cuts", *(f"{s}_values" for s in SIDES)))  # one row per feature
     placed = counted.join(bounds, "feature").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts")

@@ -61,6 +61,28 @@ def _to_windows(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn("_j", F.explode(F.filter(idx, lambda j: j >= F.col("_seg"))))
 
 
+def stack_values(rows: DataFrame, exact: list[M.Measure], keep_days: bool) -> tuple[DataFrame, list[str]]:
+    """``rows`` repeated for each distinct count, and the names of the value columns.
+
+    ``_k`` is -1 on a row's marker, which is keyed by its day ``_d``, or the number
+    of the measure whose value stands in that measure's column. Values carry
+    their day too with ``keep_days``; null values are left out.
+    """
+    fields = [f"_v{i}" for i in range(len(exact))]
+    marker = F.struct(F.lit(-1).alias("_k"), F.col("_day").alias("_d"),
+                      *[F.when(F.lit(False), m.value).alias(f) for m, f in zip(exact, fields)])
+    elems = [marker] + [
+        F.struct(F.lit(i).alias("_k"), (F.col("_day") if keep_days else F.lit(None).cast("date")).alias("_d"),
+                 *[F.when(F.lit(i == j), exact[j].value).alias(fields[j]) for j in range(len(exact))])
+        for i in range(len(exact))
+    ]
+    stacked = rows.withColumn("_e", F.explode(F.array(*elems))).select("*", "_e.*").drop("_e")
+    if exact:
+        present = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields])
+        stacked = stacked.where((F.col("_k") == -1) | present)
+    return stacked, fields
+
+
 def cumulative_features(
     log: DataFrame,
     measures: list[M.Measure],
@@ -99,18 +121,7 @@ def cumulative_features(
     additive = [m for m in measures if m.kind != M.DISTINCT]
     many = len(dates) > 1
 
-    fields = [f"_v{i}" for i in range(len(exact))]
-    marker = F.struct(F.lit(-1).alias("_k"), F.col("_day").alias("_d"),
-                      *[F.when(F.lit(False), m.value).alias(f) for m, f in zip(exact, fields)])
-    elems = [marker] + [
-        F.struct(F.lit(i).alias("_k"), (F.col("_day") if many else F.lit(None).cast("date")).alias("_d"),
-                 *[F.when(F.lit(i == j), exact[j].value).alias(fields[j]) for j in range(len(exact))])
-        for i in range(len(exact))
-    ]
-    stacked = rows.withColumn("_e", F.explode(F.array(*elems))).select("*", "_e.*").drop("_e")
-    if exact:
-        present = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields])
-        stacked = stacked.where((F.col("_k") == -1) | present)
+    stacked, fields = stack_values(rows, exact, keep_days=many)
     is_marker = F.col("_k") == -1
     partials = [p for m in additive for p in m.partials(is_marker)]
     merges = [c for m in additive for c in m.merge()]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.functions.buckets import as_date, as_dates, date_range
-from nightjar.operators import attribution
+from nightjar.operators import attribution, every_day, paths, quantiles, repair, sessions, subscribers, typos
 from nightjar.operators import features as FX
 from nightjar.operators import habits as H
 from nightjar.operators import retention as RT
@@ -23,7 +23,7 @@ from nightjar.operators.cohorts import dedupe_subscriptions, matured_cohorts as
 from nightjar.operators.drift import feature_drift
 from nightjar.plans import tables as TB
 from nightjar.sources.logs import APP_EVENTS, MESSAGES, PLAYS, SUBSCRIPTIONS, read_logs
-from nightjar.sources.store import staged
+from nightjar.sources.store import new_run_dir, staged
 
 TRAILING_DATE = "2024-10-01"
 SIGNUP_DATE = "2024-01-02"
@@ -348,6 +348,50 @@ def lapse_risk_scores(spark, tables_dir, learn_date="2024-11-01", score_date=SNA
     return lapse.lapse_risk_scores(learn, _plays(spark, tables_dir), score)
 
 
+# Along the calendar.
+
+
+def engagement_for_every_day(spark, tables_dir, first_day="2024-01-01", last_day="2024-12-31", horizon_days=28):
+    """Trailing engagement of every user for every day of a year."""
+    return every_day.engagement_for_every_day(_plays(spark, tables_dir), first_day, last_day, horizon_days)
+
+
+def active_user_rollup(spark, tables_dir, first_day="2024-01-01", last_day="2024-12-31"):
+    """Exact daily, weekly and monthly active users of every day, by content type, daypart, both and overall."""
+    return every_day.active_user_rollup(_plays(spark, tables_dir), first_day, last_day)
+
+
+def app_sessions(spark, tables_dir, gap_minutes=sessions.GAP_MINUTES):
+    """Visits to the app, split where a user was inactive for ``gap_minutes``."""
+    return sessions.app_sessions(_plays(spark, tables_dir), _app(spark, tables_dir), gap_minutes)
+
+
+def playback_length_quantiles(spark, tables_dir, snapshot_date=SNAPSHOT_DATE, horizon_weeks=52):
+    """Typical and extreme playback lengths per user and snapshot window."""
+    return quantiles.playback_length_quantiles(_plays(spark, tables_dir), snapshot_date, horizon_weeks)
+
+
+def subscription_survival(spark, tables_dir, as_of="2024-12-31"):
+    """Share of paid subscriptions still running after each number of days."""
+    return subscribers.subscription_survival(_subs(spark, tables_dir), as_of)
+
+
+def subscriber_movement(spark, tables_dir, first_month="2023-01-01", last_month="2024-12-01"):
+    """Paying users gained, won back and lost in each month."""
+    return subscribers.subscriber_movement(_subs(spark, tables_dir), first_month, last_month)
+
+
+def cancellation_paths(spark, tables_dir, first_end="2024-11-01", last_end="2024-11-30", still_paid_after="2024-12-31", paid_since="2024-10-05"):
+    """Sequences of app events before paid subscriptions end, and how common they are among users who stay."""
+    members = paths.leavers_and_stayers(_subs(spark, tables_dir), first_end, last_end, still_paid_after, paid_since)
+    return paths.event_paths(_app(spark, tables_dir), members)
+
+
+def mistyped_user_ids(spark, tables_dir):
+    """Ids that are probably another account's id with one typing error."""
+    return typos.mistyped_user_ids(_subs(spark, tables_dir), *read_logs(spark, tables_dir, PLAYS, APP_EVENTS, MESSAGES))
+
+
 # Jobs that write history tables. Outputs go under ``warehouse``, by default a
 # folder of the job and its logs in the cluster's shared checkpoint folder.
 
@@ -485,6 +529,15 @@ def named_feature_tables(spark, tables_dir, end_dates=("2024-11-21", "2024-11-22
     return totals[0].join(totals[1], TB.LAST_N_KEYS, "full")
 
 
+def late_event_repair(spark, tables_dir, first_day="2024-01-01", last_day="2024-12-31", horizon_days=56, warehouse=None):
+    """Store a year of churn event features as they were known at each paid end, bring in late events, return the history."""
+    app, subs, dates = _app(spark, tables_dir), _subs(spark, tables_dir), date_range(first_day, last_day)
+    path = f"{warehouse or new_run_dir(spark, 'late_event_repair')}/features__events_last_n_days"
+    repair.store_at_once(app, subs, dates, horizon_days, path)
+    repair.repair_late_events(spark, app, subs, dates, horizon_days, path)
+    return repair.stored_history(spark, path, repair.features_with_late_rows(app, subs, dates, horizon_days).schema)
+
+
 # Streaming jobs, run as a catch-up over everything present, then read back.
 
 
@@ -498,6 +551,16 @@ def streaming_daily_engagement(spark, tables_dir, root=None, max_files_per_trigg
     return S.daily_engagement_output(spark, root)
 
 
+def streaming_streaks_and_recency(spark, tables_dir, root=None, max_files_per_trigger=None):
+    """Stream the plays log into every user's streaks and days since the last play."""
+    from nightjar.sources.logs import table_path
+    from nightjar.streaming import streaks
+
+    root = _warehouse(spark, tables_dir, root, "streaming_streaks_and_recency")
+    streaks.streaming_streaks(spark, table_path(tables_dir, PLAYS), root, max_files_per_trigger).awaitTermination()
+    return streaks.streaks_output(spark, root)
+
+
 def streaming_app_event_counts(spark, tables_dir, root=None, max_files_per_trigger=None):
     """Stream app events into daily on-time counts; late events go to a side table."""
     from nightjar.sources.logs import table_path

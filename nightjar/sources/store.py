@@ -142,5 +142,10 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 
 def job_dir(spark: SparkSession, label: str, source: str) -> str:
-    """The folder of a job over one source, the same for each call, so that reruns replace and resume."""
-    return os.path.join(shared_dir(spark), "nightjar", f"{label}-{zlib.crc32(source.rstrip('/').encode()):08x}")
+    """The folder of a job over one source, the same for each call, so that reruns replace and resume.
+
+    Other files in the source, or the same ones with another size or change time, give another folder.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    state = files.agg(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()[0]
+    return os.path.join(shared_dir(spark), "nightjar", f"{label}-{zlib.crc32(source.rstrip('/').encode()):08x}-{state & (1 << 64) - 1:016x}")

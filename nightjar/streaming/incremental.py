@@ -60,7 +60,8 @@ def stream_log(spark: SparkSession, path: str, table: str, max_files_per_trigger
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if len(files) == 1 and os.path.basename(files[0]) == os.path.basename(path.rstrip("/")):
         # The file source lists folders; a one-character class turns a file into a glob.
         path = path[:-1] + f"[{path[-1]}]"
     return reader.parquet(path)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from nightjar.operators import rollups as R
 from nightjar.sources.logs import SCHEMAS, read_logs
+from nightjar.operators.habits import activity_streaks
 from nightjar.streaming import jobs as S
+from nightjar.streaming import streaks
 from nightjar.streaming.incremental import StreamPaths, daily_upsert_batch
 
 from oracle import assert_same
@@ -79,3 +81,22 @@ def test_app_events_split_on_time_and_late(spark, sf001, scratch_dir):
     late = S.app_event_late_rows(spark, root)
     assert late.count() == app.where(~(F.datediff("dt", "client_dt") <= 3)).count() > 0
     assert late.columns == [f.name for f in SCHEMAS["app_events"].fields]
+
+
+def test_streaks_after_late_rows_and_a_restart(spark, sf001, scratch_dir):
+    staging = os.path.join(scratch_dir, "all")
+    files = _split(os.path.join(sf001, "plays.parquet"), staging, 4)
+    src, root = os.path.join(scratch_dir, "plays"), os.path.join(scratch_dir, "job")
+    os.makedirs(src)
+    for part in (files[2:], files[:2]):  # the later half first: all of the other half comes late
+        for f in part:
+            os.link(f, os.path.join(src, os.path.basename(f)))
+        streaks.streaming_streaks(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    plays = read_logs(spark, sf001, "plays")[0]
+    runs = activity_streaks(plays)
+    newest = plays.agg(F.max("dt")).first()[0]
+    expected = runs.groupBy("user_id").agg(
+        F.max("streak_end").alias("last_play_date"), F.max_by("streak_days", "streak_end").cast("long").alias("current_streak_days"),
+        F.max("streak_days").cast("long").alias("longest_streak_days"), F.sum("streak_days").alias("active_days"),
+        (F.datediff(F.lit(newest), F.max("streak_end")) + 1).alias("days_since_last_playback"))
+    assert_same(streaks.streaks_output(spark, root), expected.toPandas(), ["user_id"])
