@@ -41,7 +41,7 @@ def event_paths(app_events: DataFrame, members: DataFrame, days_before: int = DA
     members = staged(members, "path-members")
     ends = members.agg(F.min("path_end"), F.max("path_end"), F.count_if("leaver"), F.count_if(~F.col("leaver"))).first()
     n_leavers, n_stayers = ends[2], ends[3]
-    first, last = (ends[0] or _dt.date.min + _dt.timedelta(days=days_before), ends[1] or _dt.date.min)
+    first, last = ends[0] or _dt.date(1970, 1, 1), ends[1] or _dt.date(1970, 1, 1)  # without members, any day does
     log = known_users(app_events).where(F.col("client_dt").between(first - _dt.timedelta(days=days_before), last))
     log = log.select(F.col("user_id").alias("_uid"), "client_dt", F.lower("event_type").alias("name"), F.struct("event_time", "event_id").alias("at"))
     in_path = (F.col("_uid") == F.col("user_id")) & (F.col("client_dt") <= F.col("path_end")) & (F.datediff("path_end", "client_dt") <= days_before)

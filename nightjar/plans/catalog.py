@@ -529,6 +529,17 @@ def named_feature_tables(spark, tables_dir, end_dates=("2024-11-21", "2024-11-22
     return totals[0].join(totals[1], TB.LAST_N_KEYS, "full")
 
 
+def user_erasure_job(spark, tables_dir, ids, snapshot_dates=("2024-10-01", "2024-11-01", SNAPSHOT_DATE), horizon_weeks=52, warehouse=None):
+    """Store both snapshot feature tables, remove the users of ``ids`` (``user_id``) from them, report what was removed."""
+    from nightjar.operators import erasure
+    from nightjar.plans import jobs as J
+
+    logs, root = load_logs(spark, tables_dir, PLAYS, APP_EVENTS, MESSAGES), warehouse or new_run_dir(spark, "user_erasure_job")
+    J.run_family(spark, logs, J.SNAPSHOT, list(snapshot_dates), horizon_weeks, root)
+    tables = {name: f"{root}/{name}" for name in J.DESTINATIONS[J.SNAPSHOT]}
+    return erasure.erase_users(spark, tables, J.ANCHORS[J.SNAPSHOT], ids, as_dates(list(snapshot_dates)))
+
+
 def late_event_repair(spark, tables_dir, first_day="2024-01-01", last_day="2024-12-31", horizon_days=56, warehouse=None):
     """Store a year of churn event features as they were known at each paid end, bring in late events, return the history."""
     app, subs, dates = _app(spark, tables_dir), _subs(spark, tables_dir), date_range(first_day, last_day)
