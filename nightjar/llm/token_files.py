@@ -32,6 +32,8 @@ from nightjar.llm.sentencepiece_codec import crc32_of_ids
 
 FILE_IDS = 8_000_000
 END_ID = 0
+#: Tasks that read files, at most.
+MAX_TASKS = 10_000
 
 #: Bytes of the four ranks behind each control byte, and what to keep of four bytes read at a rank's start.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -136,5 +138,6 @@ def read_token_files(manifest: DataFrame, folder: str, with_ids: bool = False) -
                     columns.append(pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    files = manifest.select("path", "doc_ids", "start").repartition(max(1, manifest.count()), "path")  # a file is work for a task, however short its row
+    tasks = min(MAX_TASKS, max(1, manifest.count()))  # a file is work for a task, however short its row
+    files = manifest.select("path", "doc_ids", "start").repartition(tasks, "path")
     return files.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
