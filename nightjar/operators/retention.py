@@ -11,6 +11,8 @@ from nightjar.functions import measures as M
 from nightjar.functions.buckets import as_date
 from nightjar.functions.ids import known_users
 from nightjar.operators.cohorts import SIGNUP_ANCHOR, dedupe_subscriptions, signup_cohort
+from nightjar.operators.joins import join_small_side
+from nightjar.sources.store import staged
 
 KEYS = ["user_id", SIGNUP_ANCHOR]
 
@@ -50,10 +52,19 @@ def activation_features(subscriptions: DataFrame, logs: Iterable[tuple[DataFrame
     the log also has an arrival day ``dt``, it is held to the same horizon.
     Measures may use ``signup_date``. Users without any row are left out;
     counts of a log without rows are 0, other measures NULL.
+
+    Logs are read from the first signup day to the end of the last window. A
+    window touches at most two stretches of its own length, so rows meet
+    signups under (user, stretch), which spreads an account with a large share of all rows.
     """
-    cohort, result, counts = signup_cohort(subscriptions).select(*KEYS, "window_end"), None, []
+    stretch = lambda day: F.floor(F.unix_date(day) / (horizon_days + 1))
+    signups, result, counts = staged(signup_cohort(subscriptions).select(*KEYS, "window_end"), "signups"), None, []
+    first, last = signups.agg(F.min(SIGNUP_ANCHOR), F.date_add(F.max(SIGNUP_ANCHOR), horizon_days)).first()
+    touched = F.array_distinct(F.array(stretch(F.col(SIGNUP_ANCHOR)), stretch(F.date_add(SIGNUP_ANCHOR, horizon_days))))
+    cohort = signups.withColumn("_stretch", F.explode(touched))
     for log, day_col, measures in logs:
-        rows = known_users(log).join(cohort, "user_id")
+        rows = known_users(log).where(F.col(day_col).between(F.lit(first), F.lit(last))).withColumnRenamed("user_id", "_uid")
+        rows = join_small_side(rows, cohort, (F.col("_uid") == F.col("user_id")) & (stretch(F.col(day_col)) == F.col("_stretch"))).drop("_uid", "_stretch")
         rows = rows.where(F.col(day_col).between(F.col(SIGNUP_ANCHOR), F.least("window_end", F.date_add(SIGNUP_ANCHOR, horizon_days))))
         rows = rows.where(F.datediff("dt", SIGNUP_ANCHOR) <= horizon_days)
         part = rows.groupBy(*KEYS).agg(*M.aggregates(measures))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from nightjar.operators import every_day, paths, quantiles, repair, typos
 from nightjar.operators.features import trailing_engagement
+from nightjar.operators.joins import BROADCAST_ROWS_CONF
+from nightjar.operators.retention import activation_features, first_week_measures
 from nightjar.plans import catalog as C
 from nightjar.sources.logs import SCHEMAS, read_logs
 
@@ -102,3 +104,16 @@ def test_ids_one_edit_from_a_busy_account(spark):
     log = spark.createDataFrame([(u,) for u in busy * 20 + ["USER_0123", None] + [*rare]], "user_id string")
     got = {r["user_id"]: (r["likely_id"], r["candidates"]) for r in typos.mistyped_user_ids(subs, log, log.limit(0)).collect()}
     assert got == {user: found for user, found in rare.items() if found}
+
+
+def test_activation_by_shuffle_and_without_signups(spark, sf001):
+    """A cohort too large to broadcast gives the same features; no signups give none."""
+    expected = C.onboarding_activation(spark, sf001).toPandas()
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    try:
+        assert_same(C.onboarding_activation(spark, sf001), expected, ["user_id", "signup_date"])
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    plays = read_logs(spark, sf001, "plays")[0]
+    nobody = spark.createDataFrame([], SCHEMAS["subscriptions"])
+    assert activation_features(nobody, [(plays, "dt", first_week_measures()[0])]).count() == 0
