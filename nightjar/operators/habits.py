@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.functions.buckets import as_dates
@@ -120,6 +120,11 @@ def _runs(days: DataFrame, keys: list[str]) -> DataFrame:
     return days.withColumn("_run", F.date_sub(F.col("dt"), F.row_number().over(w)))
 
 
+def longest_run(days: Column) -> Column:
+    """Length of the longest run of ones in a text of zeros and ones."""
+    return F.array_max(F.transform(F.split(days, "0+"), F.length)).cast("bigint")
+
+
 def activity_streaks(plays: DataFrame) -> DataFrame:
     """Every maximal run of consecutive play days per user over the whole log."""
     days = known_users(plays).groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("_rows"))

@@ -33,6 +33,10 @@ from nightjar.functions import measures as M
 from nightjar.functions.buckets import as_dates
 from nightjar.functions.ids import known_users
 
+#: Label of the window that lists a user's active days, and the column with them.
+ACTIVE_DAYS = "active_days"
+
+
 def _segment(offset: Column, sizes: list[int]) -> Column:
     """Index of the shortest window (in days) that holds a row ``offset`` days back."""
     expr = None
@@ -55,10 +59,20 @@ def _with_snapshots(df: DataFrame, day: Column, dates: list[_dt.date], span: int
     return df.withColumn("snapshot_date", F.explode(F.filter(F.array(*[F.lit(d) for d in dates]), serves)))
 
 
-def _to_windows(df: DataFrame, n: int) -> DataFrame:
-    """Repeat a row for every window at least as long as its shortest one."""
+def _to_windows(df: DataFrame, n: int, markers_only: int | None = None) -> DataFrame:
+    """Repeat a row for every window at least as long as its shortest one; one window may take markers only."""
     idx = F.array(*[F.lit(j) for j in range(n)])
-    return df.withColumn("_j", F.explode(F.filter(idx, lambda j: j >= F.col("_seg"))))
+    enters = lambda j: (j >= F.col("_seg")) if markers_only is None else (j >= F.col("_seg")) & ((j != markers_only) | (F.col("_k") == -1))
+    return df.withColumn("_j", F.explode(F.filter(idx, enters)))
+
+
+def _day_bits(back: Column, span: int) -> list[Column]:
+    """``span`` days as bits of 64-bit numbers, the highest bit of the first for ``back`` = 0."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(63) - back % 64)
+    return [
+        F.coalesce(F.bit_or(F.when(F.floor(back / 64) == i, bit)), F.lit(0).cast("bigint")).alias(f"_bits{i}")
+        for i in range((span + 63) // 64)
+    ]
 
 
 def stack_values(rows: DataFrame, exact: list[M.Measure], keep_days: bool) -> tuple[DataFrame, list[str]]:
@@ -92,12 +106,15 @@ def cumulative_features(
     label_col: str,
     day_col: str = "dt",
     id_prefix: str | None = None,
+    active_days: int | None = None,
 ) -> DataFrame:
     """Measures per (user, snapshot_date, window) for cumulative windows.
 
     ``window_days[j]`` is the length of window ``labels[j]``: it covers
     [D - window_days[j], D - 1]. Rows appear for windows holding at least one
-    log row of the user.
+    log row of the user. ``active_days`` adds a window of that many days with
+    label ``ACTIVE_DAYS``. Its rows have no use but the column of that name: a text
+    with a digit for each day back from D - 1, 1 if the log has a row of that day.
 
     The log is read once and flows through one pipeline. Each row is stacked
     into a marker element (keyed by its day, carrying the additive partial
@@ -109,6 +126,8 @@ def cumulative_features(
     window) merges partials and counts values.
     """
     dates = as_dates(snapshot_dates)
+    if active_days:
+        window_days, labels = [*window_days, active_days], [*labels, ACTIVE_DAYS]
     order = sorted(range(len(window_days)), key=lambda j: window_days[j])
     sizes = [int(window_days[j]) for j in order]
     names = [labels[j] for j in order]
@@ -144,10 +163,15 @@ def cumulative_features(
     elements = elements.withColumn("_seg", _segment(F.datediff(F.col("snapshot_date"), F.col("_day")), sizes))
     keys = ["user_id", "snapshot_date", "_j"]
     counts = [F.sum(F.when(F.col("_k") == i, F.col("_n"))).alias(f"_n{i}") for i in range(len(exact))]
-    windowed = _to_windows(elements, len(sizes)).groupBy(*keys).agg(*merges, *counts)
+    days_window = names.index(ACTIVE_DAYS) if active_days else None
+    back = F.when(F.col("_j") == days_window, F.datediff(F.col("snapshot_date"), F.col("_day")) - 1)
+    bits = _day_bits(back, active_days) if active_days else []
+    windowed = _to_windows(elements, len(sizes), days_window).groupBy(*keys).agg(*merges, *counts, *bits)
     label = F.element_at(F.array(*[F.lit(x) for x in names]), F.col("_j") + 1)
     finished = {m.name: m.finish() for m in additive}
     finished.update(
         {m.name: F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias(m.name) for i, m in enumerate(exact)}
     )
-    return windowed.select("user_id", "snapshot_date", label.alias(label_col), *[finished[m.name] for m in measures])
+    text = F.concat(*[F.lpad(F.bin(f"_bits{i}"), 64, "0") for i in range(len(bits))])
+    days = [F.when(F.col("_j") == days_window, text).alias(ACTIVE_DAYS)] if active_days else []
+    return windowed.select("user_id", "snapshot_date", label.alias(label_col), *[finished[m.name] for m in measures], *days)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nightjar.functions import measures as M
 from nightjar.functions.buckets import (
     SNAPSHOT_WINDOWS,
+    active_windows,
     as_date,
     day_label,
     day_labels,
@@ -27,7 +28,8 @@ from nightjar.functions.buckets import (
     window_labels,
 )
 from nightjar.operators import features as FX
-from nightjar.operators.habits import streak_and_recency
+from nightjar.operators.habits import longest_run
+from nightjar.operators.windows import ACTIVE_DAYS, cumulative_features
 
 FIRST_N_KEYS = ["user_id", "signup_date"]
 LAST_N_KEYS = ["user_id", "paid_subscription_end_date"]
@@ -138,14 +140,24 @@ def snapshot_engagement_table(plays, snapshot_dates, horizon_weeks=52, windows=S
                               id_prefix="USER", habit_weeks=52) -> DataFrame:
     """Pivoted window engagement, then the longest streak and days since last play.
 
-    Streak and recency always look back ``habit_weeks`` (one year by default).
-    NULLs are kept: a user without a play in a window has NULLs there.
+    Streak and recency always look back ``habit_weeks`` (one year by default)
+    and one day more. They come from a window of their own, so that the log is
+    read once. NULLs are kept: a user without a play in a window has NULLs there.
     """
     ms = M.engagement_measures("daily", with_ratio=False)
-    long = FX.snapshot_features(plays, ms, snapshot_dates, horizon_weeks, windows, "dt", id_prefix)
-    wide = pivot_fixed(long, SNAPSHOT_KEYS, "weeks_before_snapshot", window_labels(windows, horizon_weeks), M.names(ms))
-    habits = streak_and_recency(plays, snapshot_dates, habit_weeks, id_prefix)
-    return wide.join(habits, SNAPSHOT_KEYS, "left")
+    weeks = active_windows(windows, horizon_weeks)
+    labels = window_labels(windows, horizon_weeks)
+    long = cumulative_features(plays, ms, snapshot_dates, [7 * w for w in weeks], labels, "weeks_before_snapshot", "dt", id_prefix,
+                               active_days=7 * int(habit_weeks) + 1)
+    long = long.withColumn("streak", longest_run(F.col(ACTIVE_DAYS))).withColumn("recency", F.locate("1", F.col(ACTIVE_DAYS)))
+    wide = pivot_fixed(long, SNAPSHOT_KEYS, "weeks_before_snapshot", [*labels, ACTIVE_DAYS], [*M.names(ms), "streak", "recency"])
+    # Plays on the additional day alone give no row.
+    in_windows = F.col(f"{ACTIVE_DAYS}_recency").isNull() | (F.col(f"{ACTIVE_DAYS}_recency") <= 7 * max(weeks, default=0))
+    return wide.where(in_windows).select(
+        *SNAPSHOT_KEYS, *[f"{label}_{m}" for label in labels for m in M.names(ms)],
+        F.col(f"{ACTIVE_DAYS}_streak").alias(f"longest_streak_last{int(habit_weeks)}weeks"),
+        F.col(f"{ACTIVE_DAYS}_recency").alias("days_since_last_playback"),
+    )
 
 
 def snapshot_events_table(app_events, messages, snapshot_dates, horizon_weeks=52, windows=SNAPSHOT_WINDOWS,

@@ -35,6 +35,11 @@ def test_date_range_and_columns_reach_the_scan(spark, sf0001):
     assert "play_id" not in scan
 
 
+@pytest.mark.parametrize("query", [C.snapshot_engagement_table, C.snapshot_backfill], ids=lambda q: q.__name__)
+def test_snapshot_tables_read_plays_once(spark, sf0001, query):
+    assert plan_text(query(spark, sf0001)).count("FileScan parquet") == 1
+
+
 def test_small_cohort_is_broadcast(spark, sf0001):
     text = plan_text(C.first_n_daily_engagement(spark, sf0001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
