@@ -28,7 +28,7 @@ from nightjar.llm.staging import staged
 K, TUPLE, SKETCHES = 2, 2, 64
 #: Words handled at once, so that long texts take no more memory than this needs.
 BLOCK = 1 << 15
-#: Low bits of a key hold the k-mer's place in the text, the others its rank in a hash order.
+#: Low bits of a key hold the k-mer's place in its block, the others its rank in a hash order.
 _PLACE = np.uint64((1 << 24) - 1)
 _ORDERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, SKETCHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 
@@ -49,16 +49,20 @@ def fingerprint(text: str) -> np.ndarray:
     kmers = numbered_kmers(text)
     if not len(kmers):
         return np.zeros(SKETCHES, np.uint16)
-    smallest = np.zeros((SKETCHES, 0), np.uint64)
+    ranks, places = (np.zeros((SKETCHES, 0), np.uint64) for _ in range(2))
     for at in range(0, len(kmers), BLOCK):
         part = kmers[at : at + BLOCK]
         keys = _ORDERS * part
         keys &= ~_PLACE
-        keys |= np.minimum(np.arange(at, at + len(part), dtype=np.uint64), _PLACE)
-        smallest = np.concatenate([smallest, keys], 1) if at else keys
-        if smallest.shape[1] > TUPLE:
-            smallest = np.partition(smallest, TUPLE - 1, axis=1)[:, :TUPLE]
-    in_text = np.take_along_axis(smallest, np.argsort(smallest & _PLACE, axis=1), 1) & ~_PLACE
+        keys |= np.arange(len(part), dtype=np.uint64)
+        if len(part) > TUPLE:
+            keys = np.partition(keys, TUPLE - 1, axis=1)[:, :TUPLE]
+        ranks = np.concatenate([ranks, keys & ~_PLACE], 1)
+        places = np.concatenate([places, (keys & _PLACE) + np.uint64(at)], 1)
+        if at:
+            smallest = np.lexsort((places, ranks))[:, :TUPLE]
+            ranks, places = (np.take_along_axis(values, smallest, 1) for values in (ranks, places))
+    in_text = np.take_along_axis(ranks, np.argsort(places, axis=1), 1)
     value = np.zeros(SKETCHES, np.uint64)
     for column in in_text.T:
         value = mixed(value + column)
@@ -133,9 +137,10 @@ def compare_neighbours(documents: DataFrame) -> DataFrame:
     falling = F.col("doc_id").desc()
     ordered = documents.select("doc_id", "text").repartitionByRange(falling).sortWithinPartitions(falling, F.xxhash64("text"))
     done = staged(ordered.mapInArrow(pair, f"doc_id {id_type}, {RESULT}, part long, edge string, text string"), "fingerprints")
-    edges = done.where("edge is not null").groupBy("part").agg(*(F.max(F.when(F.col("edge") == e, F.struct("text", "doc_id"))).alias(e) for e in ("first", "last")))
-    by_part = Window.orderBy("part")  # two rows of each task
+    firsts = done.where("edge = 'first'").select(F.col("part").alias("next"), F.col("text").alias("after"))
+    lasts = done.where("edge = 'last'").select("part", "doc_id", "text")
+    by_part = Window.orderBy("part")  # one number of each task; the texts are joined to them
     whole = by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = F.coalesce(F.lead("first.text").over(by_part), F.first("first.text").over(whole))
-    open_pairs = edges.select("last.doc_id", "last.text", after.alias("after"))
+    following = lasts.select("part", F.coalesce(F.lead("part").over(by_part), F.first("part").over(whole)).alias("next"))
+    open_pairs = lasts.join(following, "part").join(firsts, "next").select("doc_id", "text", "after")
     return done.where("edge is null").select(*names[:7]).unionByName(open_pairs.mapInArrow(finish, f"doc_id {id_type}, {RESULT}"))

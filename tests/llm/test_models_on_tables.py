@@ -1,5 +1,6 @@
 """The toxicity model on tables, the tree model walked node by node, and fingerprints built one key at a time."""
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -66,3 +67,19 @@ def test_fingerprints_one_key_at_a_time():
                 value = mixed((value + key) % 2**64)
             expected.append(max(value >> 48, 1))
         assert order_minhash.fingerprint(text).tolist() == expected
+
+
+def test_each_text_meets_the_next_across_tasks(spark, documents):
+    texts = [f"text {i} " + "word " * (i % 7) for i in range(60)] + [None, ""]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = {r.doc_id: r for r in order_minhash.compare_neighbours(documents(texts)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(rows) == list(range(len(texts)))
+    for i, text in enumerate(texts):
+        own, after = text or "", texts[i - 1] or ""
+        half = len(own) // 2
+        edited = own[: len(own) - half] + after[:half]
+        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert rows[i].near_next == order_minhash.likeness(order_minhash.fingerprint(own), order_minhash.fingerprint(after))
