@@ -16,11 +16,13 @@ only: edges form a star and grow with the bucket, not with its square. Sets of
 both ends confirm each edge.
 
 *The rest.* A star can miss a link between two members that both differ from
-its centre. Where a bucket's members still belong to several groups after the
-stars, members outside its largest group are compared with all others, exactly
-and in blocks: an index of a block's shingles gives the overlap with every
-member at once. Buckets that one group has taken over need no more work, and
-that is nearly all of them.
+its centre. Buckets that one group has taken over need no more work, and that
+is nearly all of them. The members of the others meet once more, wherever two
+groups share a shingle that is rare among them: any two sets that are alike
+enough do. There they are compared exactly and in blocks: an index of a block's
+shingles gives the overlap with every set at once. Texts that have no more in
+common than a passage known to many never meet, so that such a passage costs
+no more than its length.
 
 Steps that later ones read several times are written to the shared folder.
 """
@@ -152,21 +154,53 @@ def star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return ends.where(near).where(100 * shared >= percent * (both - shared)).select(F.col("key").alias("a"), F.col("centre").alias("b"))
 
 
+def rare_first(rows: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which the sets of ``rows`` (``key``, ``root``, ``shingles``) can find each other.
+
+    All sets order their shingles from rare to common. Two sets that share
+    enough must then share one near the start of both: within the first
+    ``size - percent * size`` of the larger set, and within a shorter start,
+    marked ``indexed``, of the smaller. A passage that many texts contain comes
+    last, so texts that have only that in common don't meet.
+    """
+    each = rows.select("key", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = each.join(common, "shingle").groupBy("key", "root", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    start = lambda share: F.col("size") - F.ceil(share * F.col("size")).cast("int") + 1
+    alone = F.col("size") - F.size("common")  # shingles of no other set come first of all
+    share = F.lit(percent) / F.lit(100)
+    found = ordered.withColumn("alone", alone).withColumn("common", F.slice("common", 1, F.greatest(F.lit(0), start(share) - F.col("alone"))))
+    found = found.select("*", F.posexplode("common").alias("at", "one"))
+    return found.select("key", "root", F.col("one.shingle").alias("shingle"), (F.col("alone") + F.col("at") < start(2 * share / (1 + share))).alias("indexed"))
+
+
 def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between members of one bucket that are in different groups after the stars."""
     rows = members.where("key != centre").select("bucket", "key").join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    by_group = rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("names"))
-    open_ = by_group.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("names").alias("names"),
-    ).where("groups > 1")
-    # The same members met in several bands; the smallest bucket stands for them wherever this is computed.
-    open_ = open_.groupBy("n", "names").agg(F.min(F.struct("bucket", "largest", "most")).alias("one")).select("n", "one.*")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS).cast("int")
-    rows = rows.join(open_.select("bucket", "largest", blocks("n").alias("parts"), F.ceil((F.col("n") - F.col("most")) / BLOCK_MEMBERS).cast("int").alias("turns")), "bucket")
-    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    as_member = rows.select("bucket", "key", "root", own("parts").alias("part"), every("turns").alias("turn"), F.lit(False).alias("asks"))
-    as_asking = rows.where("root != largest").select("bucket", "key", "root", every("parts").alias("part"), own("turns").alias("turn"), F.lit(True).alias("asks"))
+    divided = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    open_ = staged(rows.join(divided, "bucket", "left_semi").select("key", "root").distinct().join(sets, "key"), "divided")
+    rows = staged(rare_first(open_, percent), "rare-shingles")
+
+    count = lambda condition: F.count(F.when(condition, 1))
+    by_group = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"), count(F.col("indexed")).alias("i"), F.sum(F.xxhash64("key", "indexed").cast("decimal(38,0)")).alias("names"))
+    meeting = by_group.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.sum("i").alias("i"), F.max(F.struct("n", "root", "i")).alias("largest"), F.sum("names").alias("names"),
+    ).where("groups > 1 and i > 0")
+    # The same sets often share many rare shingles; the smallest stands for them wherever this is computed.
+    meeting = meeting.groupBy("n", "names").agg(F.min(F.struct("shingle", "i", "largest")).alias("one")).select("n", "one.*")
+    rows = rows.join(meeting.select("shingle", "n", F.col("i"), "largest"), "shingle").withColumn("inside", F.col("root") == F.col("largest.root"))
+
+    def tiles(outside_asks: bool) -> DataFrame:
+        """Sets outside the largest group ask all indexed ones, or those inside ask the indexed ones outside."""
+        asking = F.col("n") - F.col("largest.n") if outside_asks else F.col("largest.n")
+        asked = F.col("i") if outside_asks else F.col("i") - F.col("largest.i")
+        blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+        own = lambda n: F.pmod(F.xxhash64("key"), blocks(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+        some = rows.where(asked > 0)
+        part = lambda rows, part, turn, asks: rows.select("shingle", F.lit(outside_asks).alias("side"), "key", "root", part.alias("part"), turn.alias("turn"), F.lit(asks).alias("asks"))
+        there = some.where(F.col("indexed") & (F.lit(outside_asks) | ~F.col("inside")))
+        return part(there, own(asked), every(asking), False).unionByName(part(some.where(F.col("inside") != outside_asks), every(asked), own(asking), True))
 
     def find(table: pa.Table) -> pa.Table:
         keys, roots = table.column("key").to_pylist(), table.column("root").to_pylist()
@@ -189,7 +223,8 @@ def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame, perc
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
-    return as_member.unionByName(as_asking).join(sets, "key").groupBy("bucket", "part", "turn").applyInArrow(find, "a binary, b binary").distinct()
+    met = tiles(True).unionByName(tiles(False)).join(open_.select("key", "shingles"), "key")
+    return met.groupBy("shingle", "side", "part", "turn").applyInArrow(find, "a binary, b binary").distinct()
 
 
 def linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
