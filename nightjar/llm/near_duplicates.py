@@ -17,12 +17,12 @@ both ends confirm each edge.
 
 *The rest.* A star can miss a link between two members that both differ from
 its centre. Buckets that one group has taken over need no more work, and that
-is nearly all of them. The members of the others meet once more, wherever two
-groups share a shingle that is rare among them: any two sets that are alike
-enough do. There they are compared exactly and in blocks: an index of a block's
-shingles gives the overlap with every set at once. Texts that have no more in
-common than a passage known to many never meet, so that such a passage costs
-no more than its length.
+is nearly all of them. The members of the others are compared exactly: an index
+of their shingles gives the overlap with every set at once. Members of a bucket
+of more than ``BLOCK_MEMBERS`` don't all meet, but only where two groups share a
+shingle that is rare among them; any two sets that are alike enough do. Texts
+with no more in common than a passage known to many never meet there, so that
+such a passage costs no more than its length.
 
 Steps that later ones read several times are written to the shared folder.
 """
@@ -171,34 +171,39 @@ def rare_first(rows: DataFrame, percent: int) -> DataFrame:
     share = F.lit(percent) / F.lit(100)
     found = ordered.withColumn("alone", alone).withColumn("common", F.slice("common", 1, F.greatest(F.lit(0), start(share) - F.col("alone"))))
     found = found.select("*", F.posexplode("common").alias("at", "one"))
-    return found.select("key", "root", F.col("one.shingle").alias("shingle"), (F.col("alone") + F.col("at") < start(2 * share / (1 + share))).alias("indexed"))
+    return found.select("key", "root", F.col("one.shingle").alias("place"), (F.col("alone") + F.col("at") < start(2 * share / (1 + share))).alias("indexed"))
 
 
 def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between members of one bucket that are in different groups after the stars."""
     rows = members.where("key != centre").select("bucket", "key").join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    divided = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = staged(rows.join(divided, "bucket", "left_semi").select("key", "root").distinct().join(sets, "key"), "divided")
-    rows = staged(rare_first(open_, percent), "rare-shingles")
+    divided = rows.groupBy("bucket").agg((F.count(F.lit(1)) > BLOCK_MEMBERS).alias("large"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rows = staged(rows.join(divided.select("bucket", "large"), "bucket"), "divided")
+    by_bucket = rows.where("not large").select(F.col("bucket").alias("place"), "key", "root", F.lit(True).alias("indexed"))
+    by_shingle = rare_first(rows.where("large").select("key", "root").distinct().join(sets, "key"), percent)
+    rows = staged(by_bucket.unionByName(by_shingle), "places")
 
     count = lambda condition: F.count(F.when(condition, 1))
-    by_group = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"), count(F.col("indexed")).alias("i"), F.sum(F.xxhash64("key", "indexed").cast("decimal(38,0)")).alias("names"))
-    meeting = by_group.groupBy("shingle").agg(
+    by_group = rows.groupBy("place", "root").agg(F.count(F.lit(1)).alias("n"), count(F.col("indexed")).alias("i"), F.sum(F.xxhash64("key", "indexed").cast("decimal(38,0)")).alias("names"))
+    meeting = by_group.groupBy("place").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.sum("i").alias("i"), F.max(F.struct("n", "root", "i")).alias("largest"), F.sum("names").alias("names"),
     ).where("groups > 1 and i > 0")
-    # The same sets often share many rare shingles; the smallest stands for them wherever this is computed.
-    meeting = meeting.groupBy("n", "names").agg(F.min(F.struct("shingle", "i", "largest")).alias("one")).select("n", "one.*")
-    rows = rows.join(meeting.select("shingle", "n", F.col("i"), "largest"), "shingle").withColumn("inside", F.col("root") == F.col("largest.root"))
+    # The same sets often meet in many places; the smallest stands for them wherever this is computed.
+    meeting = meeting.groupBy("n", "names").agg(F.min(F.struct("place", "i", "largest")).alias("one")).select("n", "one.*")
+    rows = rows.join(meeting, "place").withColumn("inside", F.col("root") == F.col("largest.root"))
 
     def tiles(outside_asks: bool) -> DataFrame:
-        """Sets outside the largest group ask all indexed ones, or those inside ask the indexed ones outside."""
+        """Sets outside the largest group ask all indexed ones, or those inside ask the indexed ones outside.
+
+        Where all are indexed, the first is enough.
+        """
         asking = F.col("n") - F.col("largest.n") if outside_asks else F.col("largest.n")
         asked = F.col("i") if outside_asks else F.col("i") - F.col("largest.i")
         blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
         own = lambda n: F.pmod(F.xxhash64("key"), blocks(n)).cast("int")
         every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-        some = rows.where(asked > 0)
-        part = lambda rows, part, turn, asks: rows.select("shingle", F.lit(outside_asks).alias("side"), "key", "root", part.alias("part"), turn.alias("turn"), F.lit(asks).alias("asks"))
+        some = rows if outside_asks else rows.where((asked > 0) & (F.col("i") < F.col("n")))
+        part = lambda rows, part, turn, asks: rows.select("place", F.lit(outside_asks).alias("side"), "key", "root", part.alias("part"), turn.alias("turn"), F.lit(asks).alias("asks"))
         there = some.where(F.col("indexed") & (F.lit(outside_asks) | ~F.col("inside")))
         return part(there, own(asked), every(asking), False).unionByName(part(some.where(F.col("inside") != outside_asks), every(asked), own(asking), True))
 
@@ -223,8 +228,8 @@ def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame, perc
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
-    met = tiles(True).unionByName(tiles(False)).join(open_.select("key", "shingles"), "key")
-    return met.groupBy("shingle", "side", "part", "turn").applyInArrow(find, "a binary, b binary").distinct()
+    met = tiles(True).unionByName(tiles(False)).join(sets, "key")
+    return met.groupBy("place", "side", "part", "turn").applyInArrow(find, "a binary, b binary").distinct()
 
 
 def linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:

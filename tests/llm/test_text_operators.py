@@ -106,6 +106,29 @@ def test_members_that_meet_in_several_buckets_are_linked(spark):
     assert {frozenset((bytes(r["a"]), bytes(r["b"]))) for r in links} == {frozenset((b"a", b"b"))}
 
 
+def test_large_buckets_meet_by_rare_shingles(spark, monkeypatch):
+    """Every set is in one bucket; links and sizes are random, and most sets hold a common passage."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
+    rng = random.Random(4)
+    sets = {b"\0": {-1}}
+    for n in range(30):
+        first = [*range(60 if n % 3 else 0), *(rng.randrange(1000, 10**9) for _ in range(rng.choice([5, 15, 60])))]
+        for copy in range(rng.choice([1, 2, 6])):
+            sets[b"%d %d" % (n, copy)] = {x if rng.random() > 0.08 else rng.randrange(10**9) for x in first[: len(first) - rng.choice([0, 0, 9])]}
+    table = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "key binary, shingles array<long>")
+    members = spark.createDataFrame([(7, k, b"\0") for k in sets], "bucket long, key binary, centre binary")
+    none = spark.createDataFrame([], "key binary, root binary")
+    links = near_duplicates.remaining_links(members, table, none, 75).collect()
+    alike = {frozenset((a, b)) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(alike) > 20 and {frozenset((bytes(r["a"]), bytes(r["b"]))) for r in links} == alike
+
+
+def test_a_common_passage_alone_brings_no_texts_together(spark):
+    rows = [(b"%d" % n, b"%d" % n, [*range(400), *range(1000 * n + 1000, 1000 * n + 1150)]) for n in range(50)]
+    sets = spark.createDataFrame(rows, "key binary, root binary, shingles array<long>")
+    assert near_duplicates.rare_first(sets, 75).count() == 0
+
+
 def test_rows_with_null_or_repeated_ids_are_dropped_one_by_one(spark):
     rng = random.Random(9)
     a, b, c, d, e = (prose(rng, 40) for _ in range(5))
