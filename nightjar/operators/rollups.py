@@ -9,16 +9,17 @@ from nightjar.functions import measures as M
 from nightjar.functions.ids import known_users, normalized_id
 from nightjar.operators.cohorts import signup_cohort
 from nightjar.operators.features import trailing_rows
+from nightjar.operators.windows import daily_features
 
 
 def daily_engagement_rollup(plays: DataFrame) -> DataFrame:
     """Engagement per user and calendar day over the whole log (the daily grain)."""
-    return known_users(plays).groupBy("user_id", "dt").agg(*M.aggregates(M.engagement_measures("daily")))
+    return daily_features(plays, M.engagement_measures("daily"))
 
 
 def daily_app_event_counts(app_events: DataFrame, day_col: str = "client_dt") -> DataFrame:
     """App-event measures per user and ``day_col`` day over the whole log."""
-    return known_users(app_events).groupBy("user_id", day_col).agg(*M.aggregates(M.app_event_measures()))
+    return daily_features(app_events, M.app_event_measures(), day_col)
 
 
 def daily_message_counts(messages: DataFrame) -> DataFrame:
