@@ -71,6 +71,13 @@ def _days_of(df: DataFrame, day_col: str) -> list:
     return [r[0] for r in df.select(day_col).distinct().collect() if r[0] is not None]
 
 
+def _dealt_by_day(df: DataFrame, day_col: str, days: list, *spread: str) -> DataFrame:
+    """``df`` with each day in few tasks, and so in few files; with fewer days than tasks, ``spread`` divides each day."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = -(-tasks // max(len(days), 1))
+    return df.repartition(tasks, F.col(day_col), F.pmod(F.xxhash64(*spread), F.lit(parts)))
+
+
 def daily_upsert_batch(
     batch: DataFrame,
     batch_id: int,
@@ -86,10 +93,10 @@ def daily_upsert_batch(
         late(batch).write.mode("overwrite").parquet(os.path.join(paths.late, f"batch={batch_id}"))
     rows = keep(batch) if keep is not None else batch
     rows = rows.where(F.col(day_col).isNotNull())
-    rows.sortWithinPartitions(day_col).write.mode("overwrite").partitionBy(day_col).parquet(
+    days = _days_of(rows, day_col)
+    _dealt_by_day(rows, day_col, days, *rows.columns).write.mode("overwrite").partitionBy(day_col).parquet(
         os.path.join(paths.staging, f"batch={batch_id}")
     )
-    days = _days_of(rows, day_col)
     if not days:
         return
     staged_schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
@@ -97,7 +104,7 @@ def daily_upsert_batch(
     day_paths = [os.path.join(paths.staging, "batch=*", f"{day_col}={d.isoformat()}") for d in days]
     staged = spark.read.schema(staged_schema).option("basePath", paths.staging).parquet(*day_paths)
     staged = staged.where(F.col(day_col).isin(*days)).drop("batch")
-    out = rollup(staged)
+    out = _dealt_by_day(rollup(staged), day_col, days, "user_id")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(paths.output)
 
 

@@ -100,3 +100,13 @@ def test_streaks_after_late_rows_and_a_restart(spark, sf001, scratch_dir):
         F.max("streak_days").cast("long").alias("longest_streak_days"), F.sum("streak_days").alias("active_days"),
         (F.datediff(F.lit(newest), F.max("streak_end")) + 1).alias("days_since_last_playback"))
     assert_same(streaks.streaks_output(spark, root), expected.toPandas(), ["user_id"])
+
+
+def test_each_day_of_a_batch_is_staged_in_one_file(spark, sf0001, scratch_dir):
+    src, root = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "job")
+    files = _split(os.path.join(sf0001, "app_events.parquet"), src, 4)
+    batch = spark.read.parquet(files[0]).unionByName(spark.read.parquet(files[0]))
+    daily_upsert_batch(batch, 0, StreamPaths(root), "client_dt", R.daily_app_event_counts)
+    for folder in (StreamPaths(root).staging, StreamPaths(root).output):
+        written = [os.path.dirname(f) for f in spark.read.parquet(folder).inputFiles()]
+        assert len(written) == len(set(written))
