@@ -26,3 +26,13 @@ def join_small_side(big: DataFrame, small: DataFrame, on: Column, how: str = "in
     if limit > 0 and small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def over_all_tasks(df: DataFrame, *columns) -> DataFrame:
+    """``df`` dealt by ``columns`` over as many tasks as the session has for shuffles.
+
+    Spark merges small tasks by their compressed size. Narrow rows compress so
+    well that a merged task can need gigabytes to sort or group them; a number
+    given here is kept.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

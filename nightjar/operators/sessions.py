@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.functions.ids import known_users
+from nightjar.operators.joins import over_all_tasks
 
 GAP_MINUTES = 30
 DAY_MICROS = 86_400_000_000
@@ -37,8 +38,8 @@ def app_sessions(plays: DataFrame, app_events: DataFrame, gap_minutes: int = GAP
     gap = gap_minutes * 60_000_000
     same = Window.partitionBy("user_id", "day").orderBy("start", "plays", "id")  # repeated rows are neighbours
     repeated = (F.lag("id").over(same) == F.col("id")) & (F.lag("plays").over(same) == F.col("plays"))
-    once = activities.withColumn("_repeated", F.coalesce(repeated, F.lit(False))).where("not _repeated")
+    once = over_all_tasks(activities, "user_id", "day").withColumn("_repeated", F.coalesce(repeated, F.lit(False))).where("not _repeated")
     totals = [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("app_events").alias("app_events"), F.sum("plays").alias("plays")]
     within_days = _numbered(once, ["user_id", "day"], ["start", "plays", "id"], gap).groupBy("user_id", "day", "_session").agg(*totals).drop("_session")
-    visits = _numbered(within_days, ["user_id"], ["start"], gap).groupBy("user_id", "_session").agg(*totals)
+    visits = _numbered(over_all_tasks(within_days, "user_id"), ["user_id"], ["start"], gap).groupBy("user_id", "_session").agg(*totals)
     return visits.select("user_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "app_events", "plays")

@@ -13,3 +13,7 @@ def test_more_snapshots_do_not_move_more_rows(spark, sf0001):
 def test_daily_engagement_moves_each_play_twice_at_most(spark, sf0001):
     plays = spark.read.parquet(f"{sf0001}/plays.parquet").count()
     assert moved(catalog.daily_engagement_rollup(spark, sf0001)) <= 2 * plays
+
+
+def test_sessions_are_not_merged_into_few_tasks(spark, sf0001):
+    assert catalog.app_sessions(spark, sf0001).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
