@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightjar.operators.joins import over_all_tasks
 from nightjar.sources.store import staged
 
 SIDES = ("baseline", "current")
@@ -18,11 +19,12 @@ def feature_drift(baseline: DataFrame, current: DataFrame, features: list[str])
     NULL, NaN and infinite values are missing. Equal values are counted first.
     Each feature is then cut at approximate quantiles into ranges; running
     shares within a range start from the totals of the ranges before it, so
-    no task has to sort all values of a feature. The cuts decide only where
+    no task has to sort all values of a feature. Users are spread over all tasks
+    first, since each becomes as many rows as there are features. The cuts decide only where
     the work is done, not the result. Sides without values give NULL.
     """
     def long(side: str, df: DataFrame) -> DataFrame:
-        values = df.select(*(F.col(f).cast("double").alias(f) for f in features)).unpivot([], features, "feature", "value")
+        values = over_all_tasks(df, *features).select(*(F.col(f).cast("double").alias(f) for f in features)).unpivot([], features, "feature", "value")
         return values.select("feature", "value", *(F.lit(int(side == s)).cast("bigint").alias(s) for s in SIDES))
 
     value = F.col("value")

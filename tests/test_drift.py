@@ -42,3 +42,9 @@ def test_empty_sides_give_a_row_for_every_feature(spark):
     rows = feature_drift(none, none, ["a", "b", "c"]).collect()
     assert sorted(r["feature"] for r in rows) == ["a", "b", "c"]
     assert all(r["baseline_values"] == 0 and r["baseline_missing_share"] is None and r["ks_distance"] is None for r in rows)
+
+
+def test_users_are_spread_before_they_become_a_row_per_feature(spark):
+    frame = spark.createDataFrame([(1.0, 2, 3.0), (None, 4, 5.0)], SCHEMA)
+    plan = feature_drift(frame, frame, ["a", "b", "c"])._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan
