@@ -16,10 +16,10 @@ RIDGE = 0.01
 
 def with_lapse(features: DataFrame, plays: DataFrame, days: int = 28) -> DataFrame:
     """``features`` plus ``lapsed``: 1.0 if a user has no play in the ``days`` days from the snapshot date on."""
-    dates = F.datediff("dt", "snapshot_date").between(0, days - 1)
-    known = features.select("user_id", "snapshot_date")
-    played = plays.select("user_id", "dt").distinct().join(known, "user_id").where(dates).select("user_id", "snapshot_date").distinct()
-    marked = features.join(played.withColumn("_played", F.lit(1)), ["user_id", "snapshot_date"], "left")
+    dates = F.broadcast(features.select("snapshot_date").distinct())  # few, whatever the number of users
+    played = plays.join(dates, F.datediff("dt", "snapshot_date").between(0, days - 1)).select("user_id", "snapshot_date").distinct()
+    # The narrow side is hashed, so that the wide features need no sort.
+    marked = features.join(played.withColumn("_played", F.lit(1)).hint("shuffle_hash"), ["user_id", "snapshot_date"], "left")
     return marked.withColumn("lapsed", F.col("_played").isNull().cast("double")).drop("_played")
 
 

@@ -29,3 +29,10 @@ def test_a_play_within_28_days_is_no_lapse(spark):
     plays = spark.createDataFrame([("a", day), ("b", day + dt.timedelta(27)), ("c", day + dt.timedelta(28)), ("d", day - dt.timedelta(1))], "user_id string, dt date")
     got = {r["user_id"]: r["lapsed"] for r in with_lapse(users, plays).collect()}
     assert got == {"a": 0.0, "b": 0.0, "c": 1.0, "d": 1.0}
+
+
+def test_wide_features_are_not_sorted_for_their_labels(spark):
+    day = dt.date(2024, 11, 1)
+    users = spark.createDataFrame([("a", day)], "user_id string, snapshot_date date")
+    plan = with_lapse(users, spark.createDataFrame([("a", day)], "user_id string, dt date"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
