@@ -51,6 +51,17 @@ def pivot_fixed(long: DataFrame, keys: list[str], label_col: str, labels: list[s
     return wide.toDF(*keys, *[f"{lab}_{measures[0]}" for lab in labels])
 
 
+def pivot_windows(long: DataFrame, keys: list[str], label_col: str, labels: list[str], measures: list[str]) -> DataFrame:
+    """``pivot_fixed`` for the few windows of a snapshot.
+
+    Spark's own pivot groups the long rows by keys and label once more before it
+    widens them. They are grouped so already, and a second copy of every user,
+    date and window needs much memory in a backfill of many dates.
+    """
+    cells = [F.max(F.when(F.col(label_col) == lab, F.col(m))).alias(f"{lab}_{m}") for lab in labels for m in measures]
+    return long.groupBy(*keys).agg(*cells) if cells else long.select(*keys).distinct()
+
+
 def _fill_zero(df: DataFrame, keys: list[str]) -> DataFrame:
     """NULL numeric cells become 0; keys are never numeric here, so one fill covers all."""
     return df.na.fill(0)
@@ -150,7 +161,7 @@ def snapshot_engagement_table(plays, snapshot_dates, horizon_weeks=52, windows=S
     long = cumulative_features(plays, ms, snapshot_dates, [7 * w for w in weeks], labels, "weeks_before_snapshot", "dt", id_prefix,
                                active_days=7 * int(habit_weeks) + 1)
     long = long.withColumn("streak", longest_run(F.col(ACTIVE_DAYS))).withColumn("recency", F.locate("1", F.col(ACTIVE_DAYS)))
-    wide = pivot_fixed(long, SNAPSHOT_KEYS, "weeks_before_snapshot", [*labels, ACTIVE_DAYS], [*M.names(ms), "streak", "recency"])
+    wide = pivot_windows(long, SNAPSHOT_KEYS, "weeks_before_snapshot", [*labels, ACTIVE_DAYS], [*M.names(ms), "streak", "recency"])
     # Plays on the additional day alone give no row.
     in_windows = F.col(f"{ACTIVE_DAYS}_recency").isNull() | (F.col(f"{ACTIVE_DAYS}_recency") <= 7 * max(weeks, default=0))
     return wide.where(in_windows).select(

@@ -42,3 +42,8 @@ def test_wide_cells_equal_long_values(spark, sf001, wide_fn, parts, anchor):
         for c in measure_cols:
             want = expected.get((u, c), 0)
             assert wide.at[u, c] == pytest.approx(want), (u, c)
+
+
+def test_engagement_windows_are_not_grouped_twice(spark, sf0001):
+    plan = C.snapshot_engagement_table(spark, sf0001)._jdf.queryExecution().toString()
+    assert "pivotfirst" not in plan.lower()
