@@ -182,8 +182,8 @@ def snapshot_events_table(app_events, messages, snapshot_dates, horizon_weeks=52
     mm = M.message_measures()
     a = FX.snapshot_features(app_events, am, snapshot_dates, horizon_weeks, windows, "client_dt", id_prefix)
     m = FX.snapshot_features(messages, mm, snapshot_dates, horizon_weeks, windows, "dt", id_prefix)
-    aw = pivot_fixed(a, SNAPSHOT_KEYS, "weeks_before_snapshot", labels, M.names(am))
-    mw = pivot_fixed(m, SNAPSHOT_KEYS, "weeks_before_snapshot", labels, M.names(mm))
+    aw = pivot_windows(a, SNAPSHOT_KEYS, "weeks_before_snapshot", labels, M.names(am))
+    mw = pivot_windows(m, SNAPSHOT_KEYS, "weeks_before_snapshot", labels, M.names(mm))
     return aw.join(mw, SNAPSHOT_KEYS, "left")
 
 

@@ -44,6 +44,6 @@ def test_wide_cells_equal_long_values(spark, sf001, wide_fn, parts, anchor):
             assert wide.at[u, c] == pytest.approx(want), (u, c)
 
 
-def test_engagement_windows_are_not_grouped_twice(spark, sf0001):
-    plan = C.snapshot_engagement_table(spark, sf0001)._jdf.queryExecution().toString()
-    assert "pivotfirst" not in plan.lower()
+@pytest.mark.parametrize("table", [C.snapshot_engagement_table, C.snapshot_events_backfill])
+def test_snapshot_windows_are_not_grouped_twice(spark, sf0001, table):
+    assert "pivotfirst" not in table(spark, sf0001)._jdf.queryExecution().toString().lower()
